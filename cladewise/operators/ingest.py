@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.functions.lineage import all_present
 from cladewise.schema import LINEAGE_RANKS
+from cladewise.sources.occurrences import read_occurrences
 
 # Hidden file-metadata fields that give the stored position of a Parquet row.
 _FILE_PATH = "_metadata.file_path"
@@ -62,6 +63,25 @@ def sample_sightings(
     )
 
 
+def sample_first_files(spark: SparkSession, path: str | list[str], n: int = 1000) -> DataFrame:
+    """The first ``n`` sightings in file order, reading only as many files as needed.
+
+    Files are taken in path order, doubling the number read until the prefix
+    holds ``n`` sightings (usually the first file does), so sampling an
+    archive of any size reads a handful of files instead of the whole
+    archive. The result equals :func:`sample_sightings` over all files.
+    """
+    files = sorted(read_occurrences(spark, path).inputFiles())
+    if not files:
+        return sample_sightings(read_occurrences(spark, path), n)
+    take = 1
+    while True:
+        prefix = read_occurrences(spark, files[:take])
+        if take >= len(files) or clean_sightings(prefix).limit(n).count() >= n:
+            return sample_sightings(prefix, n)
+        take = min(len(files), take * 2)
+
+
 def null_rank_summary(occurrences: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS) -> DataFrame:
     """Per rank, how many records lack it and how many are dropped first because of it.
 

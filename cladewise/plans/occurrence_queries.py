@@ -15,7 +15,7 @@ from cladewise.operators import counts as counting
 from cladewise.operators import ingest, relatives, reports, sketches
 from cladewise.functions.lines import format_sighting_line
 from cladewise.plans import sql
-from cladewise.plans.tables import load_occurrences
+from cladewise.plans.tables import OCCURRENCES, load_occurrences, table_path
 from cladewise.schema import LINEAGE_RANKS
 from cladewise.sources.text import LINE
 
@@ -46,7 +46,7 @@ PROJECT_RANKS_SQL = f"SELECT {sql.RANKS_SQL} FROM occurrences"
 
 def sample_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test sample of the ingest: the first 1,000 sightings in file order."""
-    return ingest.sample_sightings(load_occurrences(spark, data_dir), n=1000)
+    return ingest.sample_first_files(spark, table_path(data_dir, OCCURRENCES), n=1000)
 
 
 # DuckDB keeps the stored row order of a scan without ORDER BY, so LIMIT takes
