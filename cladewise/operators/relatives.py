@@ -90,10 +90,7 @@ def closest_relatives(
     parents, leaf = split_ranks(ranks)
     min_depth = _min_depth(parents, up_to)
     candidates = _depth_candidates(counts, parents, leaf, pool, min_depth)
-    best = candidates.groupBy(*ranks).agg(
-        F.max("sightings").alias("sightings"),
-        F.max("_cand").alias("_best"),
-    )
+    best = candidates.groupBy(*ranks, "sightings").agg(F.max("_cand").alias("_best"))
     out = _answer_columns(best, parents, ranks, "_best")
     return out if keep_sightings else out.drop("sightings")
 
@@ -114,7 +111,7 @@ def relatives_by_step(
     parents, leaf = split_ranks(ranks)
     candidates = _depth_candidates(counts, parents, leaf, pool, 1)
     depths = range(len(parents), 0, -1)
-    per_step = candidates.groupBy(*ranks).agg(
+    per_step = candidates.groupBy(*ranks, "sightings").agg(
         *[
             F.max(F.when(F.col("_cand.depth") >= d, F.col("_cand"))).alias(f"_s{d}")
             for d in depths
@@ -202,6 +199,12 @@ def _depth_candidates(
     candidate. The taxon side is pivoted to one row per taxon (no extra
     shuffle: it is already partitioned by taxon), so each lineage meets one
     row per ancestor.
+
+    Callers group the result by the rank columns *and* ``sightings``. The
+    count is fixed per lineage, so the groups are the same, but a grouping
+    key cannot be pruned: both branches of the plan then need the identical
+    counting aggregate, and Spark runs the scan and shuffle of the raw
+    sightings once and reuses that exchange for the other branch.
     """
     names = _top_names(_genus_top(counts, parents, leaf, pool), parents, leaf, min_depth)
     pair = F.struct(F.col(leaf).alias("name"), F.col("sightings").alias("sightings"))
