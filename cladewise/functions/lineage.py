@@ -18,13 +18,13 @@ def prefix(parents: Sequence[str], depth: int | Column) -> Column:
     return F.slice(F.array(*[F.col(c) for c in parents]), 1, depth)
 
 
-def prefix_keys(parents: Sequence[str], min_depth: int = 1) -> Column:
+def prefix_keys(parents: Sequence[str], min_depth: int = 1, max_depth: int | None = None) -> Column:
     """One ``struct(depth, prefix)`` per ancestor taxon, deepest last.
 
     Exploding this column turns a lineage into one row per ancestor taxon at
-    depths ``min_depth`` to ``len(parents)``.
+    depths ``min_depth`` to ``max_depth`` (default ``len(parents)``).
     """
-    depths = range(min_depth, len(parents) + 1)
+    depths = range(min_depth, (max_depth or len(parents)) + 1)
     return F.array(
         *[F.struct(F.lit(d).alias("depth"), prefix(parents, d).alias("prefix")) for d in depths]
     )

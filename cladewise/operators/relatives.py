@@ -22,20 +22,24 @@ Plan (no step pairs up the members of a group or gathers a group in one
 place):
 
 1. ``counts``: one row per lineage (:func:`~cladewise.operators.counts.species_counts`).
-2. Top two lineages of every genus path by (sightings desc, name asc), which
-   also tells which genus paths hold two or more lineages. Spark runs the
-   ``row_number() <= 2`` filter as a per-task group limit before the shuffle,
-   so a huge genus sends at most two rows per task.
-3. Top two *names* of every taxon at every depth, rolled up from step 2: the
-   best two names of a taxon are always among the best two of its genus
-   paths, and a name's count under a taxon is its largest lineage count there
-   (homonyms are not added).
-4. Every lineage is exploded into its ancestor taxa and joined to step 3. At
-   a taxon, the candidate is the first of the two names unless that is the
-   lineage's own name, in which case it is the second. The deepest candidate
-   wins. Adaptive execution broadcasts the taxon table when it turns out
-   small and splits hot join keys (a kingdom holding most lineages) across
-   tasks otherwise.
+2. Top two lineages of every genus path by (sightings desc, name asc), and
+   whether the genus path holds one lineage or more. Spark runs the
+   ``row_number() <= 2`` filter as a per-task group limit before the
+   shuffle, so a huge genus sends at most two rows per task.
+3. A lineage whose genus path holds two or more lineages always finds its
+   relative there: the first of the two unless that is the lineage itself,
+   then the second. One equi-join of the counts with one row per genus path
+   answers all of them.
+4. Only lineages alone in their genus path climb higher. Their candidates
+   come from the top two *names* of every higher taxon, rolled up from step
+   2: the best two names of a taxon are always among the best two of its
+   genus paths, and a name's count under a taxon is its largest lineage
+   count there (homonyms are not added). Each such lineage meets one small
+   row per ancestor taxon and keeps the deepest candidate.
+
+Adaptive execution broadcasts the small side of the two joins once its
+measured size is known, and otherwise splits hot join keys (a genus or a
+kingdom holding a large share of the lineages) across tasks.
 """
 
 from __future__ import annotations
@@ -45,7 +49,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cladewise.functions.lineage import level_name, prefix_keys, taxon_at
+from cladewise.functions.lineage import all_present, level_name, prefix_keys, taxon_at
 from cladewise.schema import LINEAGE_RANKS, split_ranks
 
 POOLS = ("congeneric", "all")
@@ -66,7 +70,7 @@ def top_candidates(
     """
     parents, leaf = split_ranks(ranks)
     _check_pool(pool)
-    return _top_names(_genus_top(counts, parents, leaf, pool), parents, leaf, min_depth)
+    return _top_names(_pool_rows(_genus_top(counts, parents, leaf), pool), parents, leaf, min_depth)
 
 
 def closest_relatives(
@@ -88,9 +92,8 @@ def closest_relatives(
     ``keep_sightings`` the lineage's own count is kept as ``sightings``.
     """
     parents, leaf = split_ranks(ranks)
-    min_depth = _min_depth(parents, up_to)
-    candidates = _depth_candidates(counts, parents, leaf, pool, min_depth)
-    best = candidates.groupBy(*ranks, "sightings").agg(F.max("_cand").alias("_best"))
+    _check_pool(pool)
+    best = _lineage_answers(counts, parents, leaf, pool, _min_depth(parents, up_to), steps=None)
     out = _answer_columns(best, parents, ranks, "_best")
     return out if keep_sightings else out.drop("sightings")
 
@@ -109,14 +112,9 @@ def relatives_by_step(
     candidates and one aggregation per lineage.
     """
     parents, leaf = split_ranks(ranks)
-    candidates = _depth_candidates(counts, parents, leaf, pool, 1)
-    depths = range(len(parents), 0, -1)
-    per_step = candidates.groupBy(*ranks, "sightings").agg(
-        *[
-            F.max(F.when(F.col("_cand.depth") >= d, F.col("_cand"))).alias(f"_s{d}")
-            for d in depths
-        ]
-    )
+    _check_pool(pool)
+    depths = list(range(len(parents), 0, -1))
+    per_step = _lineage_answers(counts, parents, leaf, pool, 1, steps=depths)
     steps = F.array(
         *[F.struct(F.lit(parents[d - 1]).alias("step"), F.col(f"_s{d}").alias("_best")) for d in depths]
     )
@@ -142,32 +140,36 @@ def _min_depth(parents: Sequence[str], up_to: str | None) -> int:
     return list(parents).index(up_to) + 1
 
 
-def _genus_top(counts: DataFrame, parents: Sequence[str], leaf: str, pool: str) -> DataFrame:
-    """The top two lineages of every genus path that belongs to the pool.
+def _genus_top(counts: DataFrame, parents: Sequence[str], leaf: str) -> DataFrame:
+    """The top two lineages of every genus path, with ``_pos`` (1, 2) and ``_size``.
 
-    For ``"congeneric"`` only genus paths holding two or more lineages stay.
-    The second window shares the first one's partitioning, so it adds no
-    shuffle.
+    ``_size`` is 1 for a genus path holding a single lineage and 2 when it
+    holds two or more. The second window shares the first one's
+    partitioning and ordering, so it adds no shuffle.
     """
-    _check_pool(pool)
     rank_in_genus = Window.partitionBy(*parents).orderBy(F.col("sightings").desc(), F.col(leaf).asc())
-    top = (
+    return (
         counts.select(*parents, leaf, "sightings", F.row_number().over(rank_in_genus).alias("_pos"))
         .filter(F.col("_pos") <= 2)
+        .withColumn("_size", F.max("_pos").over(Window.partitionBy(*parents)))
     )
-    if pool == "congeneric":
-        top = (
-            top.withColumn("_size", F.max("_pos").over(Window.partitionBy(*parents)))
-            .filter(F.col("_size") == 2)
-            .drop("_size")
-        )
-    return top.drop("_pos")
 
 
-def _top_names(genus_top: DataFrame, parents: Sequence[str], leaf: str, min_depth: int) -> DataFrame:
-    """Roll the genus-path top two up to every taxon at depths ``min_depth`` and below."""
+def _pool_rows(genus_top: DataFrame, pool: str) -> DataFrame:
+    """The rows of :func:`_genus_top` that may be chosen as relatives."""
+    return genus_top.filter(F.col("_size") == 2) if pool == "congeneric" else genus_top
+
+
+def _top_names(
+    genus_top: DataFrame,
+    parents: Sequence[str],
+    leaf: str,
+    min_depth: int,
+    max_depth: int | None = None,
+) -> DataFrame:
+    """Roll the genus-path top two up to every taxon at depths ``min_depth`` to ``max_depth``."""
     per_name = (
-        genus_top.select(F.inline(prefix_keys(parents, min_depth)), leaf, "sightings")
+        genus_top.select(F.inline(prefix_keys(parents, min_depth, max_depth)), leaf, "sightings")
         .groupBy("depth", "prefix", leaf)
         .agg(F.max("sightings").alias("sightings"))
     )
@@ -184,46 +186,86 @@ def _top_names(genus_top: DataFrame, parents: Sequence[str], leaf: str, min_dept
     )
 
 
-def _depth_candidates(
+def _pair(leaf: str) -> Column:
+    return F.struct(F.col(leaf).alias("name"), F.col("sightings").alias("sightings"))
+
+
+def _other_than(leaf: str) -> Column:
+    """The first of a ``(_first, _second)`` pair unless it is the lineage's own name."""
+    return F.when(F.col("_first.name") != F.col(leaf), F.col("_first")).otherwise(F.col("_second"))
+
+
+def _candidate(depth: Column, chosen: Column) -> Column:
+    """``struct(depth, name, sightings)``; ordering by the first field makes ``max`` pick the deepest."""
+    return F.when(
+        chosen.isNotNull(),
+        F.struct(
+            depth.cast("int").alias("depth"),
+            chosen.getField("name").alias("name"),
+            chosen.getField("sightings").alias("sightings"),
+        ),
+    )
+
+
+def _lineage_answers(
     counts: DataFrame,
     parents: Sequence[str],
     leaf: str,
     pool: str,
     min_depth: int,
+    steps: Sequence[int] | None,
 ) -> DataFrame:
-    """Per lineage and ancestor taxon, the taxon's best name other than the lineage's own.
-
-    Returns the rank columns, ``sightings`` and ``_cand``: a struct
-    ``(depth, name, sightings)`` or null when the taxon offers no other name.
-    Ordering structs by their first field makes ``max(_cand)`` the deepest
-    candidate. The taxon side is pivoted to one row per taxon (no extra
-    shuffle: it is already partitioned by taxon), so each lineage meets one
-    row per ancestor.
-
-    Callers group the result by the rank columns *and* ``sightings``. The
-    count is fixed per lineage, so the groups are the same, but a grouping
-    key cannot be pruned: both branches of the plan then need the identical
-    counting aggregate, and Spark runs the scan and shuffle of the raw
-    sightings once and reuses that exchange for the other branch.
+    """One row per lineage: the rank columns, ``sightings`` and the answer struct(s).
+
+    With ``steps=None`` the answer is ``_best``; otherwise one column
+    ``_s<d>`` per minimum depth ``d`` in ``steps``.
     """
-    names = _top_names(_genus_top(counts, parents, leaf, pool), parents, leaf, min_depth)
-    pair = F.struct(F.col(leaf).alias("name"), F.col("sightings").alias("sightings"))
-    taxa = names.groupBy("depth", "prefix").agg(
-        F.max(F.when(F.col("position") == 1, pair)).alias("_first"),
-        F.max(F.when(F.col("position") == 2, pair)).alias("_second"),
+    ranks = [*parents, leaf]
+    genus_depth = len(parents)
+    # Lineages are complete and counted at least once. The filter changes no
+    # answer, but every branch below starts from this same subtree: the join
+    # on the genus path would otherwise add inferred null tests to one branch
+    # only, and a pruned count to another, and Spark could no longer run the
+    # scan and shuffle of the raw sightings once and reuse that exchange.
+    counts = counts.filter(all_present(ranks) & (F.col("sightings") > 0))
+    genus_top = _genus_top(counts, parents, leaf)
+
+    def finish(df: DataFrame, cand: Column) -> DataFrame:
+        if steps is None:
+            return df.select(*ranks, "sightings", cand.alias("_best"))
+        return df.select(*ranks, "sightings", *[F.when(cand.getField("depth") >= d, cand).alias(f"_s{d}")
+                                                for d in steps])
+
+    # Lineages of genus paths with two or more lineages: answered inside the genus.
+    genus_pairs = genus_top.filter(F.col("_size") == 2).groupBy(*parents).agg(
+        F.max(F.when(F.col("_pos") == 1, _pair(leaf))).alias("_first"),
+        F.max(F.when(F.col("_pos") == 2, _pair(leaf))).alias("_second"),
     )
-    keys = counts.select(*parents, leaf, "sightings", F.inline(prefix_keys(parents, min_depth)))
-    joined = keys.join(taxa, on=["depth", "prefix"], how="left")
-    chosen = F.when(F.col("_first.name") != F.col(leaf), F.col("_first")).otherwise(F.col("_second"))
-    cand = F.when(
-        chosen.isNotNull(),
-        F.struct(
-            F.col("depth").cast("int").alias("depth"),
-            chosen.getField("name").alias("name"),
-            chosen.getField("sightings").alias("sightings"),
-        ),
+    members = counts.join(genus_pairs, on=list(parents), how="inner")
+    in_genus = finish(members, _candidate(F.lit(genus_depth), _other_than(leaf)))
+
+    # Lineages alone in their genus path climb to the higher taxa.
+    alone = genus_top.filter(F.col("_size") == 1).select(*ranks, "sightings")
+    if min_depth >= genus_depth:
+        climbed = finish(alone, F.lit(None).cast(_CANDIDATE_TYPE))
+        return in_genus.unionByName(climbed)
+    names = _top_names(_pool_rows(genus_top, pool), parents, leaf, min_depth, genus_depth - 1)
+    taxa = names.groupBy("depth", "prefix").agg(
+        F.max(F.when(F.col("position") == 1, _pair(leaf))).alias("_first"),
+        F.max(F.when(F.col("position") == 2, _pair(leaf))).alias("_second"),
     )
-    return joined.select(*parents, leaf, "sightings", cand.alias("_cand"))
+    keys = alone.select(*ranks, "sightings", F.inline(prefix_keys(parents, min_depth, genus_depth - 1)))
+    cand = _candidate(F.col("depth"), _other_than(leaf))
+    joined = keys.join(taxa, on=["depth", "prefix"], how="left").select(*ranks, "sightings", cand.alias("_cand"))
+    if steps is None:
+        aggs = [F.max("_cand").alias("_best")]
+    else:
+        aggs = [F.max(F.when(F.col("_cand.depth") >= d, F.col("_cand"))).alias(f"_s{d}") for d in steps]
+    climbed = joined.groupBy(*ranks, "sightings").agg(*aggs)
+    return in_genus.unionByName(climbed)
+
+
+_CANDIDATE_TYPE = "struct<depth:int,name:string,sightings:bigint>"
 
 
 def _answer_columns(

@@ -51,9 +51,23 @@ def test_occurrence_scan_reads_only_the_ranks_and_pushes_null_tests(spark):
     assert pushed and all("IsNotNull(species)" in line and "IsNotNull(kingdom)" in line for line in pushed)
 
 
-@pytest.mark.parametrize("name", ["closest_relative_from_occurrences", "occurrences_to_level_counts"])
-def test_raw_records_are_scanned_and_shuffled_once(spark, name):
-    plan = final_plan(getattr(occurrence_queries, name)(spark, data_dir("sf0.001")))
+RELATIVE_QUERIES = [
+    (occurrence_queries, "closest_relative_from_occurrences"),
+    (occurrence_queries, "closest_relative_all_from_occurrences"),
+    (occurrence_queries, "occurrences_to_level_counts"),
+    (sighting_queries, "closest_relative"),
+    (sighting_queries, "closest_relative_all"),
+    (sighting_queries, "relative_up_to_genus"),
+    (sighting_queries, "relative_up_to_class"),
+    (sighting_queries, "relative_by_step"),
+    (sighting_queries, "pool_differences"),
+    (sighting_queries, "unresolved_lineages"),
+]
+
+
+@pytest.mark.parametrize("module,name", RELATIVE_QUERIES, ids=[n for _, n in RELATIVE_QUERIES])
+def test_raw_records_are_scanned_and_shuffled_once(spark, module, name):
+    plan = final_plan(getattr(module, name)(spark, data_dir("sf0.001")))
     assert plan.count("FileScan parquet") == 1
     assert "ReusedExchange" in plan
 
