@@ -37,9 +37,10 @@ place):
    count there (homonyms are not added). Each such lineage meets one small
    row per ancestor taxon and keeps the deepest candidate.
 
-Adaptive execution broadcasts the small side of the two joins once its
-measured size is known, and otherwise splits hot join keys (a genus or a
-kingdom holding a large share of the lineages) across tasks.
+Both joins split hot keys (a genus or a kingdom holding a large share of
+the lineages) across tasks with :func:`~cladewise.operators.skew.skew_join`:
+by default through adaptive execution, which also broadcasts a small side
+once its measured size is known, or by explicit salting.
 """
 
 from __future__ import annotations
@@ -50,6 +51,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cladewise.functions.lineage import all_present, level_name, prefix_keys, taxon_at
+from cladewise.operators.skew import DEFAULT_MAX_SHARE, skew_join
 from cladewise.schema import LINEAGE_RANKS, split_ranks
 
 POOLS = ("congeneric", "all")
@@ -79,6 +81,8 @@ def closest_relatives(
     pool: str = "congeneric",
     up_to: str | None = None,
     keep_sightings: bool = False,
+    skew: str = "adaptive",
+    max_share: float = DEFAULT_MAX_SHARE,
 ) -> DataFrame:
     """Each lineage's most-sighted relative at the nearest shared rank.
 
@@ -90,10 +94,12 @@ def closest_relatives(
     ``taxon`` (the lineage's own name at that rank) and
     ``relative_sightings``; unresolved lineages have nulls and ``0``. With
     ``keep_sightings`` the lineage's own count is kept as ``sightings``.
+    ``skew`` and ``max_share`` choose how hot join keys are split across
+    tasks (see :func:`~cladewise.operators.skew.skew_join`).
     """
     parents, leaf = split_ranks(ranks)
     _check_pool(pool)
-    best = _lineage_answers(counts, parents, leaf, pool, _min_depth(parents, up_to), steps=None)
+    best = _lineage_answers(counts, parents, leaf, pool, _min_depth(parents, up_to), None, skew, max_share)
     out = _answer_columns(best, parents, ranks, "_best")
     return out if keep_sightings else out.drop("sightings")
 
@@ -102,6 +108,8 @@ def relatives_by_step(
     counts: DataFrame,
     ranks: Sequence[str] = LINEAGE_RANKS,
     pool: str = "congeneric",
+    skew: str = "adaptive",
+    max_share: float = DEFAULT_MAX_SHARE,
 ) -> DataFrame:
     """The climb made visible: each lineage's answer after every rank step.
 
@@ -114,7 +122,7 @@ def relatives_by_step(
     parents, leaf = split_ranks(ranks)
     _check_pool(pool)
     depths = list(range(len(parents), 0, -1))
-    per_step = _lineage_answers(counts, parents, leaf, pool, 1, steps=depths)
+    per_step = _lineage_answers(counts, parents, leaf, pool, 1, depths, skew, max_share)
     steps = F.array(
         *[F.struct(F.lit(parents[d - 1]).alias("step"), F.col(f"_s{d}").alias("_best")) for d in depths]
     )
@@ -214,11 +222,16 @@ def _lineage_answers(
     pool: str,
     min_depth: int,
     steps: Sequence[int] | None,
+    skew: str = "adaptive",
+    max_share: float = DEFAULT_MAX_SHARE,
 ) -> DataFrame:
     """One row per lineage: the rank columns, ``sightings`` and the answer struct(s).
 
     With ``steps=None`` the answer is ``_best``; otherwise one column
-    ``_s<d>`` per minimum depth ``d`` in ``steps``.
+    ``_s<d>`` per minimum depth ``d`` in ``steps``. Both joins split hot
+    keys (a genus holding a large share of the lineages, a kingdom holding
+    most single-lineage genera) across several tasks, by the ``skew``
+    method of :func:`~cladewise.operators.skew.skew_join`.
     """
     ranks = [*parents, leaf]
     genus_depth = len(parents)
@@ -241,7 +254,7 @@ def _lineage_answers(
         F.max(F.when(F.col("_pos") == 1, _pair(leaf))).alias("_first"),
         F.max(F.when(F.col("_pos") == 2, _pair(leaf))).alias("_second"),
     )
-    members = counts.join(genus_pairs, on=list(parents), how="inner")
+    members = skew_join(counts, genus_pairs, parents, "inner", skew, max_share)
     in_genus = finish(members, _candidate(F.lit(genus_depth), _other_than(leaf)))
 
     # Lineages alone in their genus path climb to the higher taxa.
@@ -256,7 +269,8 @@ def _lineage_answers(
     )
     keys = alone.select(*ranks, "sightings", F.inline(prefix_keys(parents, min_depth, genus_depth - 1)))
     cand = _candidate(F.col("depth"), _other_than(leaf))
-    joined = keys.join(taxa, on=["depth", "prefix"], how="left").select(*ranks, "sightings", cand.alias("_cand"))
+    joined = skew_join(keys, taxa, ["depth", "prefix"], "left", skew, max_share)
+    joined = joined.select(*ranks, "sightings", cand.alias("_cand"))
     if steps is None:
         aggs = [F.max("_cand").alias("_best")]
     else:

@@ -157,3 +157,12 @@ def test_top_candidates_match_brute_force(spark):
             for position, (name, n) in enumerate(ranked, start=1):
                 want[(d, prefix, position)] = (name, n)
     assert got == want
+
+
+@pytest.mark.parametrize("pool", ["congeneric", "all"])
+def test_salted_joins_give_the_same_answers(spark, pool):
+    lines = random_lines(17)
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    counts = species_counts(parse_sighting_lines(df))
+    got = spark_answers(closest_relatives(counts, pool=pool, skew="salt", max_share=0.01))
+    assert got == brute_force(lines, pool)
