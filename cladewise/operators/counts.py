@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cladewise.functions.lineage import prefix_keys
+from cladewise.functions.lineage import all_present, prefix_keys
 from cladewise.schema import LINEAGE_RANKS, split_ranks
 
 
@@ -87,3 +87,76 @@ def top_lineages(counts: DataFrame, n: int = 20, ranks: Sequence[str] = LINEAGE_
     # At most n rows remain, so numbering them in one partition is cheap.
     position = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(position.alias("position"), *ranks, "sightings")
+
+
+def distinct_record_counts(
+    occurrences: DataFrame,
+    record_id: str = "gbifid",
+    ranks: Sequence[str] = LINEAGE_RANKS,
+) -> DataFrame:
+    """Sightings per complete lineage, counting every record id once.
+
+    Exports can repeat a record (same id, same values). Grouping first by
+    lineage *and* record id drops the repeats; that shuffle is keyed by the
+    record id too, so a lineage holding a large share of the records is
+    spread over many tasks, and the second, per-lineage count combines
+    partially before its own shuffle.
+    """
+    records = (
+        occurrences.filter(all_present(ranks) & F.col(record_id).isNotNull())
+        .select(*ranks, record_id)
+        .distinct()
+    )
+    return records.groupBy(*ranks).agg(F.count(F.lit(1)).alias("sightings"))
+
+
+def dataset_contributions(
+    occurrences: DataFrame,
+    dataset: str = "datasetkey",
+    ranks: Sequence[str] = LINEAGE_RANKS,
+) -> DataFrame:
+    """Per publishing dataset: records, complete records (sightings) and distinct lineages.
+
+    Two aggregation levels: per (dataset, lineage), then per dataset. Both
+    combine partially inside every task, so a dataset publishing most of the
+    records is reduced to one row per lineage and task before it moves, and
+    its distinct lineages are counted without gathering them in one place.
+    """
+    complete = all_present(ranks)
+    per_lineage = occurrences.groupBy(dataset, *[F.when(complete, F.col(r)).alias(r) for r in ranks]).agg(
+        F.count(F.lit(1)).alias("_records"),
+        F.count_if(complete).alias("_sightings"),
+    )
+    return per_lineage.groupBy(dataset).agg(
+        F.sum("_records").alias("records"),
+        F.sum("_sightings").alias("sightings"),
+        F.count_if(F.col("_sightings") > 0).alias("lineages"),
+    )
+
+
+def taxon_name_reuse(counts: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS) -> DataFrame:
+    """Taxon names used under two or more parent paths at the same rank.
+
+    A genus name under two families is two genera, and a species name in two
+    lineages is two species (see :func:`homonyms`); this lists such names for
+    every rank below the root, with the number of parent paths and the
+    sightings under them. Distinct paths are counted in two plain
+    aggregations, so a name under very many paths is never gathered in one
+    place.
+    """
+    per_path = counts.select(
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(r).alias("rank"),
+                F.col(r).alias("name"),
+                F.array(*[F.col(p) for p in ranks[:i]]).alias("_path"),
+                F.col("sightings").alias("sightings"),
+            )
+            for i, r in enumerate(ranks) if i > 0
+        ]))
+    ).groupBy("rank", "name", "_path").agg(F.sum("sightings").alias("sightings"))
+    return (
+        per_path.groupBy("rank", "name")
+        .agg(F.count(F.lit(1)).alias("parent_paths"), F.sum("sightings").alias("sightings"))
+        .filter(F.col("parent_paths") >= 2)
+    )

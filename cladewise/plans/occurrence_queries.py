@@ -140,3 +140,30 @@ def approx_distinct_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lineages holding at least one percent of all sightings, with their share."""
     return sketches.heavy_lineages(_sightings(spark, data_dir), min_share=0.01)
+
+
+def species_counts_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings per complete lineage with repeated records (same record id) counted once."""
+    return counting.distinct_record_counts(load_occurrences(spark, data_dir))
+
+
+SPECIES_COUNTS_DISTINCT_RECORDS_SQL = f"""
+SELECT {sql.RANKS_SQL}, count(DISTINCT gbifid) AS sightings
+FROM occurrences
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _RANK_COLUMNS)} AND gbifid IS NOT NULL
+GROUP BY {sql.RANKS_SQL}
+"""
+
+
+def dataset_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publishing dataset: records, complete records and distinct complete lineages."""
+    return counting.dataset_contributions(load_occurrences(spark, data_dir))
+
+
+DATASET_CONTRIBUTIONS_SQL = f"""
+SELECT datasetkey, count(*) AS records,
+       count(*) FILTER (WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _RANK_COLUMNS)}) AS sightings,
+       count(DISTINCT CASE WHEN {" AND ".join(f"{c} IS NOT NULL" for c in _RANK_COLUMNS)}
+                           THEN [{sql.RANKS_SQL}] END) AS lineages
+FROM occurrences GROUP BY datasetkey
+"""

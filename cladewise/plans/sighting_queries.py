@@ -256,3 +256,21 @@ LEVEL_COUNTS_BY_KINGDOM_SQL = f"""
 SELECT kingdom, coalesce(level, 'None') AS level, count(*) AS n_species
 FROM ({_RELATIVES}) AS r GROUP BY kingdom, coalesce(level, 'None')
 """
+
+
+def taxon_name_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxon names used under two or more parent paths at the same rank, phylum to species."""
+    return counting.taxon_name_reuse(_counts(spark, data_dir))
+
+
+_NAME_RANKS = sql.RANKS_SQL.split(", ")
+TAXON_NAME_REUSE_SQL = f"""
+SELECT rank, name, count(DISTINCT path) AS parent_paths, sum(sightings) AS sightings
+FROM (
+""" + " UNION ALL ".join(
+    f"  SELECT '{r.strip(chr(34))}' AS rank, {r} AS name, [{', '.join(_NAME_RANKS[:i])}] AS path, sightings "
+    f"FROM ({SPECIES_COUNTS_SQL}) AS c\n"
+    for i, r in enumerate(_NAME_RANKS) if i > 0
+) + """) AS u
+GROUP BY rank, name HAVING count(DISTINCT path) >= 2
+"""
