@@ -2,9 +2,10 @@
 
 Jobs::
 
-    ingest     OCCURRENCES SIGHTINGS_OUT [--sample-out DIR] [--sample-size N]
+    ingest     OCCURRENCES... --sightings-out DIR [--sample-out DIR] [--sample-size N]
     relatives  SIGHTINGS RELATIVES_OUT [--malformed-out DIR] [--pool congeneric|all] [--up-to RANK]
-    reports    LISTING LEVELS_OUT NO_RELATIVES_OUT
+               [--format text|parquet]
+    reports    LISTING LEVELS_OUT NO_RELATIVES_OUT [--format text|parquet]
     pipeline   OCCURRENCES RELATIVES_OUT LEVELS_OUT NO_RELATIVES_OUT [--pool congeneric|all]
     stream-ingest     SOURCE_DIR OUTPUT_DIR CHECKPOINT_DIR
     stream-counts     SOURCE_DIR TABLE_DIR CHECKPOINT_DIR

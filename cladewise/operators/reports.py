@@ -133,8 +133,3 @@ def pool_differences(
         "level_all",
         "relative_sightings_all",
     )
-
-
-def format_relatives_listing(relatives: DataFrame, leaf: str = LINEAGE_RANKS[-1]) -> DataFrame:
-    """Alias of :func:`relative_lines` for readers coming from the job's vocabulary."""
-    return relative_lines(relatives, leaf)
