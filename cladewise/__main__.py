@@ -12,8 +12,8 @@ Jobs::
     stream-relatives  SOURCE_DIR TABLE_DIR CHECKPOINT_DIR
     stream-reports    SOURCE_DIR TABLE_DIR CHECKPOINT_DIR
 
-Streaming jobs process the files present and stop (``--once``, the default)
-or keep running with ``--every "1 minute"``.
+Streaming jobs process the files present and stop (the default) or keep
+running with ``--every "1 minute"``.
 """
 
 from __future__ import annotations

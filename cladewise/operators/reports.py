@@ -112,8 +112,8 @@ def pool_differences(
     """Lineages whose answer differs between the two pools, both answers side by side.
 
     Two answers differ when relative, level or count differ, nulls comparing
-    equal to nulls. Both inputs are grouped by lineage already, so the join
-    reuses their partitioning.
+    equal to nulls. Both inputs hold one row per lineage, so the join on the
+    lineage pairs each lineage with itself once and has no hot key.
     """
     split_ranks(ranks)
     cols = ("relative", "level", "relative_sightings")
