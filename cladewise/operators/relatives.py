@@ -55,6 +55,8 @@ from cladewise.operators.skew import DEFAULT_MAX_SHARE, skew_join
 from cladewise.schema import LINEAGE_RANKS, split_ranks
 
 POOLS = ("congeneric", "all")
+# Type of a candidate answer; ordering by its first field makes max() pick the deepest.
+_CANDIDATE_TYPE = "struct<depth:int,name:string,sightings:bigint>"
 
 
 def top_candidates(
@@ -279,9 +281,6 @@ def _lineage_answers(
     return in_genus.unionByName(climbed)
 
 
-_CANDIDATE_TYPE = "struct<depth:int,name:string,sightings:bigint>"
-
-
 def _answer_columns(
     df: DataFrame,
     parents: Sequence[str],

@@ -91,3 +91,37 @@ def test_adaptive_execution_splits_the_hot_key(spark, skewed):
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+def test_closest_relatives_split_a_genus_holding_a_third_of_the_lineages(spark):
+    from cladewise.operators.relatives import closest_relatives
+
+    # Made-up counts: one genus path holds a third of all lineages.
+    rows = [("K", "P", "C", "O", "F", "Hot", f"h{i:05d}", 1 + i % 7) for i in range(3000)]
+    rows += [("K", "P", "C", "O", f"F{i % 40}", f"G{i}", f"s{i:05d}", 1 + i % 5) for i in range(6000)]
+    counts = spark.createDataFrame(
+        rows, "kingdom string, phylum string, class string, order string, family string, genus string, "
+              "species string, sightings long"
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        result = closest_relatives(counts.repartition(8))
+        hot = {r["species"]: (r["relative"], r["level"]) for r in result.collect() if r["genus"] == "Hot"}
+        plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    # The two most-sighted names of the hot genus have 7 sightings: h00006 first, h00013 second.
+    assert len(hot) == 3000
+    assert hot["h00006"] == ("h00013", "genus")
+    assert all(answer == ("h00006", "genus") for name, answer in hot.items() if name != "h00006")
+    assert "skew=true" in plan
