@@ -1,7 +1,9 @@
-"""Cheap estimates over whole occurrence archives.
+"""Estimates over whole occurrence archives, each in one pass over the records.
 
-Both estimates read every row once and shuffle only small fixed-size
-summaries, never the lineage names of every record.
+Distinct lineages per kingdom come from HyperLogLog++ sketches, so the
+shuffle carries fixed-size sketches rather than lineage names. Heavy
+lineages need the names of the few that qualify, so they come from
+per-lineage counts that combine inside every task before the shuffle.
 """
 
 from __future__ import annotations
@@ -18,15 +20,6 @@ from cladewise.schema import LINEAGE_RANKS
 DEFAULT_RSD = 0.01
 
 
-def lineage_hash(ranks: Sequence[str] = LINEAGE_RANKS):
-    """64-bit xxHash of the rank names, a compact stand-in for the lineage key.
-
-    The hash mixes every value in sequence (not a concatenation), so
-    ``("ab", "c")`` and ``("a", "bc")`` hash differently.
-    """
-    return F.xxhash64(*[F.col(r) for r in ranks])
-
-
 def approx_distinct_lineages(
     sightings: DataFrame,
     ranks: Sequence[str] = LINEAGE_RANKS,
@@ -53,23 +46,16 @@ def heavy_lineages(
 ) -> DataFrame:
     """Lineages holding at least ``min_share`` of all sightings, with their share.
 
-    Two passes over the sightings. The first counts rows per 64-bit lineage
-    hash, so the shuffle carries one ``(hash, count)`` pair per lineage and
-    task instead of seven names; the total comes from the same counts through
-    a scalar subquery. At most ``1 / min_share`` hashes can reach the share,
-    so the heavy set has a proven size bound and is broadcast to the second
-    pass, which picks their rows out of the scan and recovers the names.
-    ``share_estimate`` is exact unless two lineages collide on the 64-bit
-    hash, which can only raise a share.
+    One pass over the sightings: a partial-then-final count per lineage (a
+    lineage holding a third of the rows is one row per task before the
+    shuffle), and the total as a scalar subquery over the same counts, whose
+    shuffle adaptive execution reuses instead of rescanning the records. The
+    shares are exact; at most ``1 / min_share`` lineages can qualify.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    keyed = sightings.select(*ranks, lineage_hash(ranks).alias("_h"))
-    per_hash = keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-    total = per_hash.select(F.sum("_n")).scalar()
-    heavy = per_hash.select("_h", (F.col("_n") / total).alias("share_estimate")).filter(
+    counts = sightings.groupBy(*ranks).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
+    return counts.select(*ranks, (F.col("_n") / total).alias("share_estimate")).filter(
         F.col("share_estimate") >= min_share
     )
-    # At most 1 / min_share hashes pass the filter above, whatever the data size.
-    names = keyed.join(F.broadcast(heavy), on="_h", how="inner")
-    return names.groupBy("_h", *ranks).agg(F.max("share_estimate").alias("share_estimate")).drop("_h")
