@@ -160,3 +160,26 @@ def taxon_name_reuse(counts: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS) ->
         .agg(F.count(F.lit(1)).alias("parent_paths"), F.sum("sightings").alias("sightings"))
         .filter(F.col("parent_paths") >= 2)
     )
+
+
+def genus_peer_summary(counts: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS) -> DataFrame:
+    """Per parent path (genus path): lineages, ordered lineage pairs and peer sightings.
+
+    The aggregate facts of pairing every lineage of a genus with every other
+    one, self-pairs included, computed without making the pairs: a genus
+    path of ``k`` lineages has ``k * k`` ordered pairs, and the peer counts
+    over all pairs add up to ``k`` times the genus path's sightings. One
+    partial-then-final aggregation, so a genus of any size stays balanced.
+    """
+    parents, _ = split_ranks(ranks)
+    per_genus = counts.groupBy(*parents).agg(
+        F.count(F.lit(1)).alias("lineages"),
+        F.sum("sightings").alias("sightings"),
+    )
+    return per_genus.select(
+        *parents,
+        "lineages",
+        (F.col("lineages") * F.col("lineages")).alias("ordered_pairs"),
+        "sightings",
+        (F.col("lineages") * F.col("sightings")).alias("peer_sightings"),
+    )

@@ -16,9 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cladewise.operators.parse import parse_relative_lines, parse_sighting_lines
-from cladewise.plans import jobs, sql
-from cladewise.plans.sighting_queries import _RELATIVES
-from cladewise.plans.occurrence_queries import OCCURRENCES_TO_LEVEL_COUNTS_SQL
+from cladewise.plans import jobs, occurrence_queries, sql
 from cladewise.plans.tables import OCCURRENCES, SIGHTING_LINES, table_path
 from cladewise.session import fresh_work_dir
 from cladewise.sources.text import read_lines
@@ -45,7 +43,8 @@ def relatives_listing_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 RELATIVES_LISTING_ROUNDTRIP_SQL = (
-    f"SELECT species, relative, level, taxon, relative_sightings FROM ({_RELATIVES}) AS r"
+    "SELECT species, relative, level, taxon, relative_sightings "
+    f"FROM ({sql.relatives_sql(sql.SIGHTINGS_FROM_LINES_SQL)}) AS r"
 )
 
 
@@ -60,5 +59,5 @@ def level_count_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LEVEL_COUNT_FILE_SQL = f"""
 SELECT '(' || level || ',' || CAST(n_species AS VARCHAR) || ')' AS line
-FROM ({OCCURRENCES_TO_LEVEL_COUNTS_SQL}) AS c
+FROM ({occurrence_queries.OCCURRENCES_TO_LEVEL_COUNTS_SQL}) AS c
 """

@@ -274,3 +274,15 @@ FROM (
 ) + """) AS u
 GROUP BY rank, name HAVING count(DISTINCT path) >= 2
 """
+
+
+def genus_peer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genus path: lineages, ordered lineage pairs and summed peer sightings, without making pairs."""
+    return counting.genus_peer_summary(_counts(spark, data_dir))
+
+
+GENUS_PEER_SUMMARY_SQL = f"""
+SELECT {sql.GENUS_PATH_SQL}, count(*) AS lineages, count(*) * count(*) AS ordered_pairs,
+       sum(sightings) AS sightings, count(*) * sum(sightings) AS peer_sightings
+FROM ({SPECIES_COUNTS_SQL}) AS c GROUP BY {sql.GENUS_PATH_SQL}
+"""
