@@ -89,12 +89,16 @@ def reports_job(
     no_relatives_out: str,
     fmt: str = "text",
     mode: str = "errorifexists",
+    single_file: bool = True,
 ) -> None:
     """Relatives listing to the two report files.
 
     ``levels_out`` gets one file of ``(level,n)`` lines (``None`` for the
-    unresolved); ``no_relatives_out`` one file of ``List(species, , , 0)``
-    lines. The listing folder is read whole, with or without a trailing
+    unresolved), at most one line per rank. ``no_relatives_out`` gets the
+    ``List(species, , , 0)`` lines, as one file by default. One file means
+    one writing task; with ``single_file=False`` the lines are written as
+    parallel part files instead, for listings with very many unresolved
+    species. The listing folder is read whole, with or without a trailing
     slash. The well-formed lines feed both outputs, so they are cached for
     the two writes and released afterwards.
     """
@@ -105,7 +109,7 @@ def reports_job(
                     mode=mode, single_file=True)
         unresolved = fields.filter(field(F.col("fields"), 2) == "")
         write_lines(unresolved.select(format_no_relative(F.col("fields")).alias(LINE)), no_relatives_out,
-                    mode=mode, single_file=True)
+                    mode=mode, single_file=single_file)
     finally:
         fields.unpersist()
 
@@ -118,6 +122,7 @@ def pipeline_job(
     no_relatives_out: str,
     pool: str = "congeneric",
     mode: str = "errorifexists",
+    single_file: bool = True,
 ) -> None:
     """All three steps: occurrence records to the relatives listing and both reports.
 
@@ -128,4 +133,4 @@ def pipeline_job(
     """
     counts = species_counts(clean_sightings(read_occurrences(spark, occurrences_path)))
     write_lines(relative_lines(closest_relatives(counts, pool=pool)), relatives_out, mode=mode)
-    reports_job(spark, relatives_out, levels_out, no_relatives_out, mode=mode)
+    reports_job(spark, relatives_out, levels_out, no_relatives_out, mode=mode, single_file=single_file)
