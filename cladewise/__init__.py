@@ -23,9 +23,13 @@ from cladewise.operators.parse import (
     parse_sighting_lines,
 )
 from cladewise.operators.counts import (
+    dataset_contributions,
+    distinct_record_counts,
+    genus_peer_summary,
     homonyms,
     monotypic_genera,
     species_counts,
+    taxon_name_reuse,
     taxon_totals,
     top_lineages,
 )
@@ -45,6 +49,7 @@ from cladewise.operators.reports import (
     unresolved_lineages,
 )
 from cladewise.operators.sketches import approx_distinct_lineages, heavy_lineages
+from cladewise.operators.skew import salted_join, skew_join
 
 __all__ = [
     "LINEAGE_RANKS",
@@ -53,6 +58,9 @@ __all__ = [
     "approx_distinct_lineages",
     "clean_sightings",
     "closest_relatives",
+    "dataset_contributions",
+    "distinct_record_counts",
+    "genus_peer_summary",
     "heavy_lineages",
     "homonyms",
     "level_count_lines",
@@ -70,8 +78,11 @@ __all__ = [
     "relative_lines",
     "relative_popularity",
     "relatives_by_step",
+    "salted_join",
     "sample_sightings",
+    "skew_join",
     "species_counts",
+    "taxon_name_reuse",
     "taxon_totals",
     "top_candidates",
     "top_lineages",
