@@ -1 +1 @@
-"""Query plans over a data folder, the reference SQL beside them, and the batch jobs."""
+"""Query plans over a data folder, the DuckDB SQL stating their results, and the batch jobs."""

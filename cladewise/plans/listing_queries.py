@@ -4,7 +4,7 @@ Each function takes ``(spark, data_dir)``, reads ``relative_lines`` from the
 folder and returns a DataFrame. A line is well formed when it has exactly
 four tab-separated fields, the fourth is one to eighteen ASCII digits and
 the third is empty or contains ``" - "``. The ``*_SQL`` constants state the
-same results in DuckDB SQL and serve as test references.
+same results in DuckDB SQL and are what the tests compare with.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ Each function takes ``(spark, data_dir)``, reads ``occurrences`` from the
 folder and returns a DataFrame. A record is a sighting when its seven rank
 names are all present (an empty string counts as present); repeated records
 and ``ABSENT`` records count like any other. The ``*_SQL`` constants state
-the same results in DuckDB SQL and serve as test references.
+the same results in DuckDB SQL and are what the tests compare with.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ Each function takes ``(spark, data_dir)``, reads ``sighting_lines`` from the
 folder and returns a DataFrame. Valid lines have exactly seven tab-separated
 fields and a non-empty species; the others are left out (and can be listed
 with :func:`malformed_sighting_lines`). The ``*_SQL`` constants state the
-same results in DuckDB SQL and serve as test references.
+same results in DuckDB SQL and are what the tests compare with.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL kept beside each query.
+"""Building blocks of the DuckDB SQL kept beside each query.
 
-The reference SQL states what a query returns in plain DuckDB SQL over the
+That SQL states what a query returns in plain DuckDB SQL over the
 tables ``occurrences``, ``sighting_lines`` and ``relative_lines``. It shares
 no logic with the Spark plans: the closest relative, in particular, is
 written straight from its definition as a same-kingdom pairwise join ranked

@@ -1,4 +1,4 @@
-"""Comparing DataFrames with reference results as multisets of rows."""
+"""Comparing DataFrames with expected results as multisets of rows."""
 
 from __future__ import annotations
 

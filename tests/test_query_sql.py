@@ -1,4 +1,4 @@
-"""Every query against its reference SQL, run by DuckDB over the same tables."""
+"""Every query against the DuckDB SQL that states its result, over the same tables."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("module,query", CASES, ids=[q for _, q in CASES])
-def test_query_matches_reference_sql(spark, module, query, folder):
+def test_query_matches_its_sql(spark, module, query, folder):
     path = data_dir(folder)
     df = getattr(module, query)(spark, path)
     assert_same_rows(df, path, getattr(module, f"{query.upper()}_SQL"))
