@@ -19,7 +19,8 @@ TAB = "\t"
 # Separator between the rank and the taxon name in a relatives label.
 LABEL_SEPARATOR = " - "
 # A count field is one to eighteen ASCII digits, so it always fits a bigint.
-COUNT_PATTERN = r"^[0-9]{1,18}$"
+# \A and \z anchor at the very ends: Java's $ would also accept a trailing "\r".
+COUNT_PATTERN = r"\A[0-9]{1,18}\z"
 
 # Reasons a sightings line is set aside, in the order they are tested.
 SIGHTING_REASONS = ("blank", "too_few_fields", "too_many_fields", "empty_species")

@@ -258,6 +258,8 @@ BAD_LISTING = [
     ("a\tb\tgenus - G\tmany", "bad_count"),
     ("a\tb\tgenus - G\t1234567890123456789", "bad_count"),
     ("a\tb\tgenus - G\t-1", "bad_count"),
+    ("a\tb\tgenus - G\t12\r", "bad_count"),
+    ("a\tb\tgenus - G\t١٢", "bad_count"),  # Arabic-Indic digits are not ASCII digits
 ]
 
 
