@@ -94,7 +94,10 @@ def main(argv: list[str] | None = None) -> int:
 def _start_stream(spark, args, trigger):
     if args.job in ("stream-ingest", "stream-counts"):
         fmt = args.format or "parquet"
-        schema = spark.read.format(fmt).load(args.source_dir).schema
+        reader = spark.read.format(fmt)
+        if args.pattern:
+            reader = reader.option("pathGlobFilter", args.pattern)
+        schema = reader.load(args.source_dir).schema
         source = streaming.file_stream(spark, args.source_dir, schema, fmt, args.pattern,
                                        args.max_files_per_trigger)
         start = streaming.start_ingest if args.job == "stream-ingest" else streaming.start_species_counts

@@ -105,3 +105,17 @@ def test_command_line(spark, scratch_dir):
     assert main(["relatives", sightings, relatives, "--pool", "all"]) == 0
     assert main(["reports", relatives, os.path.join(scratch_dir, "l"), os.path.join(scratch_dir, "n")]) == 0
     assert text_lines(os.path.join(scratch_dir, "l"))
+
+
+def test_streaming_command_line(spark, scratch_dir):
+    from cladewise.__main__ import main
+    from cladewise.schema import COUNTS_SCHEMA
+    from cladewise.streaming.jobs import read_published
+
+    data = data_dir("sf0.001")
+    table = os.path.join(scratch_dir, "counts")
+    args = ["stream-counts", data, table, os.path.join(scratch_dir, "cp"), "--pattern", "occurrences.parquet"]
+    assert main(args) == 0
+    assert main(args) == 0  # a second run finds nothing new and keeps the counts
+    want = occurrence_queries.species_counts_from_occurrences(spark, data)
+    assert rows_of(read_published(spark, table, COUNTS_SCHEMA)) == rows_of(want)
