@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cladewise import (
     closest_relatives,
@@ -166,3 +167,40 @@ def test_salted_joins_give_the_same_answers(spark, pool):
     counts = species_counts(parse_sighting_lines(df))
     got = spark_answers(closest_relatives(counts, pool=pool, skew="salt", max_share=0.01))
     assert got == brute_force(lines, pool)
+
+
+def test_any_hierarchy_depth(spark):
+    # A made-up three-level catalogue: department, category, item.
+    ranks = ["department", "category", "item"]
+    rng = random.Random(23)
+    rows = []
+    for _ in range(400):
+        rows.append((rng.choice(["D1", "D2", "D3"]), rng.choice(["c1", "c2", "c3", "c4"]),
+                     rng.choice(["i1", "i2", "i3", "i4", "i5"]), rng.randint(1, 6)))
+    counts = spark.createDataFrame(rows, "department string, category string, item string, n long")
+    counts = counts.groupBy(*ranks).agg(F.sum("n").alias("sightings"))
+    table = {tuple(r[c] for c in ranks): r["sightings"] for r in counts.collect()}
+    per_category = {}
+    for lineage in table:
+        per_category[lineage[:2]] = per_category.get(lineage[:2], 0) + 1
+    for pool in ("congeneric", "all"):
+        got = {
+            tuple(r[c] for c in ranks): (r["relative"], r["level"], r["taxon"], r["relative_sightings"])
+            for r in closest_relatives(counts, ranks=ranks, pool=pool).collect()
+        }
+        want = {}
+        for s in table:
+            best = None
+            for c, n in table.items():
+                if c[0] != s[0] or c[2] == s[2] or (pool == "congeneric" and per_category[c[:2]] < 2):
+                    continue
+                d = 2 if c[1] == s[1] else 1
+                key = (-d, -n, c[2])
+                if best is None or key < best[0]:
+                    best = (key, c, d)
+            if best is None:
+                want[s] = (None, None, None, 0)
+            else:
+                _, c, d = best
+                want[s] = (c[2], ranks[d - 1], s[d - 1], table[c])
+        assert got == want
