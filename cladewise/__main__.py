@@ -4,7 +4,7 @@ Jobs::
 
     ingest     OCCURRENCES... --sightings-out DIR [--sample-out DIR] [--sample-size N]
     relatives  SIGHTINGS RELATIVES_OUT [--malformed-out DIR] [--pool congeneric|all] [--up-to RANK]
-               [--format text|parquet]
+               [--format text|parquet] [--on-malformed drop|fail]
     reports    LISTING LEVELS_OUT NO_RELATIVES_OUT [--format text|parquet]
     pipeline   OCCURRENCES RELATIVES_OUT LEVELS_OUT NO_RELATIVES_OUT [--pool congeneric|all]
     stream-ingest     SOURCE_DIR OUTPUT_DIR CHECKPOINT_DIR
@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--format", default="text", choices=["text", "parquet"])
     s.add_argument("--pool", default="congeneric", choices=["congeneric", "all"])
     s.add_argument("--up-to", default=None)
+    s.add_argument("--on-malformed", default="drop", choices=["drop", "fail"])
 
     s = sub.add_parser("reports", help="relatives listing to the level-count and no-relatives files")
     s.add_argument("listing")
@@ -78,7 +79,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.ingest_job(spark, args.occurrences, args.sightings_out, args.sample_out, args.sample_size)
     elif args.job == "relatives":
         jobs.closest_relative_job(spark, args.sightings, args.relatives_out, args.malformed_out,
-                                  fmt=args.format, pool=args.pool, up_to=args.up_to)
+                                  fmt=args.format, pool=args.pool, up_to=args.up_to,
+                                  on_malformed=args.on_malformed)
     elif args.job == "reports":
         jobs.reports_job(spark, args.listing, args.levels_out, args.no_relatives_out, fmt=args.format)
     elif args.job == "pipeline":

@@ -64,17 +64,19 @@ def closest_relative_job(
     pool: str = "congeneric",
     up_to: str | None = None,
     mode: str = "errorifexists",
+    on_malformed: str = "drop",
 ) -> None:
     """Sightings text to the relatives listing (part files), quarantining malformed lines.
 
     The listing has one ``species<TAB>relative<TAB><level> - <taxon><TAB>count``
     line per lineage, ``species<TAB><TAB><TAB>0`` when unresolved. By default
-    the job refuses to write into an existing folder. Malformed lines never
+    the job refuses to write into an existing folder. Malformed lines do not
     fail the job; with ``malformed_out`` they are written there as
-    ``line<TAB>reason`` text.
+    ``line<TAB>reason`` text. ``on_malformed="fail"`` stops the job at the
+    first malformed line instead, naming the line and the reason.
     """
     lines = read_lines(spark, sightings_path, fmt)
-    counts = species_counts(parse_sighting_lines(lines))
+    counts = species_counts(parse_sighting_lines(lines, on_malformed=on_malformed))
     relatives = closest_relatives(counts, pool=pool, up_to=up_to)
     write_lines(relative_lines(relatives), relatives_out, mode=mode)
     if malformed_out:

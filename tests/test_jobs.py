@@ -119,3 +119,10 @@ def test_streaming_command_line(spark, scratch_dir):
     assert main(args) == 0  # a second run finds nothing new and keeps the counts
     want = occurrence_queries.species_counts_from_occurrences(spark, data)
     assert rows_of(read_published(spark, table, COUNTS_SCHEMA)) == rows_of(want)
+
+
+def test_closest_relative_job_can_fail_on_malformed_lines(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "lines")
+    spark.createDataFrame([("A\tP\tC\tO\tF\tG\ts",), ("A\tP\tC\tO\tF\tG",)], "line string").write.text(source)
+    with pytest.raises(Exception, match="too_few_fields"):
+        jobs.closest_relative_job(spark, source, os.path.join(scratch_dir, "out"), on_malformed="fail")
