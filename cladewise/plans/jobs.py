@@ -8,6 +8,8 @@ Run them with ``python -m cladewise <job> ...`` or ``spark-submit``; see
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,26 @@ from cladewise.operators.parse import (
 from cladewise.operators.relatives import closest_relatives
 from cladewise.operators.reports import level_counts, relative_lines
 from cladewise.schema import LINEAGE_RANKS
+from cladewise.session import fresh_work_dir
 from cladewise.sources.occurrences import read_occurrences
 from cladewise.sources.text import LINE, read_lines, reject_line_breaks, write_lines
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return a DataFrame reading it.
+
+    Cuts the lineage: later stages read the written table, so a lost
+    executor never sends Spark back through the plan that built it.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def counts_table(spark: SparkSession, counts: DataFrame, counts_out: str | None, name: str) -> DataFrame:
+    """The per-lineage counts written to ``counts_out`` or a fresh folder under the checkpoint folder."""
+    return materialize(counts, counts_out or os.path.join(fresh_work_dir(spark, name), "counts"))
+
+
 def ingest_job(
     spark: SparkSession,
     occurrences_path: str | list[str],
@@ -65,6 +83,7 @@ def closest_relative_job(
     up_to: str | None = None,
     mode: str = "errorifexists",
     on_malformed: str = "drop",
+    counts_out: str | None = None,
 ) -> None:
     """Sightings text to the relatives listing (part files), quarantining malformed lines.
 
@@ -74,9 +93,15 @@ def closest_relative_job(
     fail the job; with ``malformed_out`` they are written there as
     ``line<TAB>reason`` text. ``on_malformed="fail"`` stops the job at the
     first malformed line instead, naming the line and the reason.
+
+    The per-lineage counts are written as a Parquet table first (at
+    ``counts_out``, or in a fresh folder under the session's checkpoint
+    folder) and the relatives are computed from it, so a lost executor
+    never makes Spark rescan the sightings.
     """
     lines = read_lines(spark, sightings_path, fmt)
     counts = species_counts(parse_sighting_lines(lines, on_malformed=on_malformed))
+    counts = counts_table(spark, counts, counts_out, "closest_relative_job")
     relatives = closest_relatives(counts, pool=pool, up_to=up_to)
     write_lines(relative_lines(relatives), relatives_out, mode=mode)
     if malformed_out:
@@ -125,14 +150,18 @@ def pipeline_job(
     pool: str = "congeneric",
     mode: str = "errorifexists",
     single_file: bool = True,
+    counts_out: str | None = None,
 ) -> None:
     """All three steps: occurrence records to the relatives listing and both reports.
 
-    Ingest and closest relative run as one plan with no intermediate text
-    file. The reports then read the written listing back, which is small
-    (one line per lineage) and cuts the lineage of the report stage: a lost
-    executor never sends Spark back to rescan the occurrence archive.
+    Ingest and counting run as one plan with no intermediate text file, and
+    the counts (one row per lineage) are written as a Parquet table (at
+    ``counts_out``, or under the session's checkpoint folder). The relatives
+    are computed from that table and the reports from the written listing,
+    so after the one pass over the archive a lost executor never sends Spark
+    back to rescan it.
     """
     counts = species_counts(clean_sightings(read_occurrences(spark, occurrences_path)))
+    counts = counts_table(spark, counts, counts_out, "pipeline_job")
     write_lines(relative_lines(closest_relatives(counts, pool=pool)), relatives_out, mode=mode)
     reports_job(spark, relatives_out, levels_out, no_relatives_out, mode=mode, single_file=single_file)
