@@ -54,6 +54,7 @@ def answers(spark, table, pool):
     }, result
 
 
+# Made-up taxonomies for the tests below.
 # Every rank and the two pools: (path, species, n, congeneric answer, all answer).
 FX1 = [
     ("A P1 C1 O1 F1 G1", "a1", 5, ("a2", "genus", "G1", 3), ("a2", "genus", "G1", 3)),
@@ -153,6 +154,7 @@ def _occurrence_file(folder, rows):
 
 
 def test_ingest_keeps_complete_rows_only(spark, scratch_dir):
+    # Made-up occurrence records: complete, incomplete and repeated ones.
     full = ["K", "P", "C", "O", "F", "G", "S"]
     rows = [[*full, 1, "x"], [*full, 2, "x"]]  # two identical lineages
     for i in range(7):  # each row null in a different rank
@@ -199,6 +201,7 @@ def test_sample_reads_files_in_path_order(spark, scratch_dir):
 # Sightings lines
 
 
+# Made-up sightings lines, several deliberately malformed, with the reason expected for each.
 SIGHTING_LINES = [
     ("A\tP\tC\tO\tF\tG\tPuma concolor", None),
     ("A\tP\tC\tO\tF\t\ts", None),
@@ -243,6 +246,7 @@ def test_empty_input_gives_empty_results_with_schemas(spark):
 # Relatives listing
 
 
+# A made-up relatives listing, and deliberately malformed lines with their expected reasons.
 LISTING = [
     "a1\ta2\tgenus - G1\t3",
     "p\tq\tgenus - \t1",

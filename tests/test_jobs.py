@@ -71,6 +71,7 @@ def test_listing_round_trip_keeps_every_field(spark, scratch_dir):
 
 def test_reports_job_writes_one_file_each(spark, scratch_dir):
     listing = os.path.join(scratch_dir, "listing")
+    # A made-up listing with one deliberately malformed line.
     spark.createDataFrame(
         [("a1\ta2\tgenus - G1\t3",), ("p\tq\tgenus - \t1",), ("b\ta1\tfamily - Incertae sedis\t5",),
          ("i\t\t\t0",), ("broken line",)],
@@ -123,6 +124,7 @@ def test_streaming_command_line(spark, scratch_dir):
 
 def test_closest_relative_job_can_fail_on_malformed_lines(spark, scratch_dir):
     source = os.path.join(scratch_dir, "lines")
+    # Made-up lines; the second is deliberately malformed.
     spark.createDataFrame([("A\tP\tC\tO\tF\tG\ts",), ("A\tP\tC\tO\tF\tG",)], "line string").write.text(source)
     with pytest.raises(Exception, match="too_few_fields"):
         jobs.closest_relative_job(spark, source, os.path.join(scratch_dir, "out"), on_malformed="fail")

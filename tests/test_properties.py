@@ -26,6 +26,7 @@ LEVELS = LINEAGE_RANKS[:-1]
 
 
 def random_lines(seed: int, trees: int = 150) -> list[str]:
+    """Made-up sightings lines of random small trees."""
     rng = random.Random(seed)
     lines = []
     for t in range(trees):

@@ -11,7 +11,7 @@ from tests.rows import rows_of
 
 @pytest.fixture()
 def skewed(spark):
-    # One key holds a third of the rows; the others are spread thin.
+    # Made-up rows: one key holds a third of them; the others are spread thin.
     left = spark.range(30000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 500).cast("string")))
         .alias("key"),

@@ -20,6 +20,7 @@ def test_anonymous_bucket_settings_name_only_that_bucket():
 
 
 def test_text_round_trip_keeps_lines_verbatim(spark, scratch_dir):
+    # Made-up lines with the awkward cases a text sink must keep verbatim.
     lines = ["a\tb\t", "", "  spaced  ", '"quoted"', "é composed", "e\u0301 decomposed"]
     out = os.path.join(scratch_dir, "lines")
     write_lines(spark.createDataFrame([(x,) for x in lines], "line string"), out)
@@ -31,6 +32,7 @@ def test_text_round_trip_keeps_lines_verbatim(spark, scratch_dir):
 
 
 def test_line_breaks_inside_values_stop_the_write(spark, scratch_dir):
+    # A made-up value holding a line break.
     df = reject_line_breaks(spark.createDataFrame([("two\nlines",)], "line string"))
     with pytest.raises(Exception, match="line break"):
         write_lines(df, os.path.join(scratch_dir, "broken"))
