@@ -8,7 +8,10 @@ settings this workload relies on at archive scale:
   measured size is known, and splits skewed join partitions (a kingdom
   holding most lineages) across several tasks;
 * a shuffle partition count sized for the cluster, which adaptive execution
-  then coalesces for the small post-count stages.
+  then coalesces for the small post-count stages;
+* no broadcast joins chosen from size *estimates*: a side is broadcast only
+  after adaptive execution has measured it (or under an explicit hint on a
+  table with a proven size bound, such as the hot keys of a salted join).
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ SCALE_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
