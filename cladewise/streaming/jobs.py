@@ -94,7 +94,13 @@ def publish_version(table: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete version of a published table, or None."""
+    """Path of the newest complete version of a published table, or None.
+
+    Lists the table folder through Hadoop's file system API, so it works on
+    any storage the cluster reads (HDFS, S3, GCS, local). A version counts
+    once its ``_SUCCESS`` marker exists; the zero-padded batch ids make the
+    newest version the largest name.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
