@@ -22,6 +22,7 @@ from cladewise.functions.lines import (
     label_level,
 )
 from cladewise.operators.parse import well_formed_relative_fields
+from cladewise.operators.relatives import closest_relatives
 from cladewise.schema import LINEAGE_RANKS, UNRESOLVED_LEVEL, split_ranks
 from cladewise.sources.text import LINE
 
@@ -133,3 +134,48 @@ def pool_differences(
         "level_all",
         "relative_sightings_all",
     )
+
+
+def relative_stability(
+    sightings: DataFrame,
+    dataset: str = "datasetkey",
+    ranks: Sequence[str] = LINEAGE_RANKS,
+    pool: str = "congeneric",
+) -> DataFrame:
+    """Whether each lineage's closest relative changes without the largest publishing dataset.
+
+    ``sightings`` holds the rank columns and the ``dataset`` column of every
+    complete record. The records are counted once per (dataset, lineage), a
+    key that spreads even a dataset holding most records over many tasks.
+    From that one table come the largest dataset (most sightings, then the
+    smallest key, as a scalar subquery), the full counts and the counts
+    without that dataset, and the closest relatives of both. One row per
+    lineage of the full data: its answer, the answer without the dataset
+    (nulls when the lineage has no other sightings, or no relative), the
+    dataset left out, and ``changed`` when relative or level differ.
+    """
+    ranks = list(ranks)
+    per_dataset = sightings.groupBy(dataset, *ranks).agg(F.count(F.lit(1)).alias("_n"))
+    left_out = (
+        per_dataset.groupBy(dataset)
+        .agg(F.sum("_n").alias("_total"))
+        .orderBy(F.col("_total").desc(), F.col(dataset).asc())
+        .limit(1)
+        .select(dataset)
+        .scalar()
+    )
+    full = per_dataset.groupBy(*ranks).agg(F.sum("_n").alias("sightings"))
+    kept = per_dataset.filter(~F.col(dataset).eqNullSafe(left_out))
+    reduced = kept.groupBy(*ranks).agg(F.sum("_n").alias("sightings"))
+    with_all = closest_relatives(full, ranks, pool=pool).select(*ranks, "relative", "level")
+    without = closest_relatives(reduced, ranks, pool=pool).select(
+        *ranks, F.col("relative").alias("relative_without"), F.col("level").alias("level_without")
+    )
+    changed = ~(
+        F.col("relative").eqNullSafe(F.col("relative_without"))
+        & F.col("level").eqNullSafe(F.col("level_without"))
+    )
+    return with_all.join(without, on=ranks, how="left").select(
+        *ranks, "relative", "level", "relative_without", "level_without",
+        left_out.alias(dataset), changed.alias("changed"),
+    )

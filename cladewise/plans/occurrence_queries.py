@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cladewise.operators import counts as counting
 from cladewise.operators import ingest, relatives, reports, sketches
+from cladewise.functions.lineage import all_present
 from cladewise.functions.lines import format_sighting_line
 from cladewise.plans import sql
 from cladewise.plans.tables import OCCURRENCES, load_occurrences, table_path
@@ -167,3 +168,34 @@ SELECT datasetkey, count(*) AS records,
                            THEN [{sql.RANKS_SQL}] END) AS lineages
 FROM occurrences GROUP BY datasetkey
 """
+
+
+def relative_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each lineage's closest relative changes when the largest dataset is left out."""
+    occurrences = load_occurrences(spark, data_dir)
+    complete = occurrences.filter(all_present(LINEAGE_RANKS))
+    return reports.relative_stability(complete.select("datasetkey", *LINEAGE_RANKS))
+
+
+_COMPLETE_RECORDS_SQL = f"""
+SELECT datasetkey, {sql.RANKS_SQL} FROM occurrences
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _RANK_COLUMNS)}
+"""
+_LARGEST_DATASET_SQL = f"""
+SELECT datasetkey FROM ({_COMPLETE_RECORDS_SQL}) AS r
+GROUP BY datasetkey ORDER BY count(*) DESC, datasetkey ASC LIMIT 1
+"""
+RELATIVE_STABILITY_SQL = f"""
+WITH full_answers AS ({sql.relatives_sql(f"SELECT {sql.RANKS_SQL} FROM ({_COMPLETE_RECORDS_SQL}) AS r")}),
+reduced_answers AS ({sql.relatives_sql(
+    f"SELECT {sql.RANKS_SQL} FROM ({_COMPLETE_RECORDS_SQL}) AS r "
+    f"WHERE datasetkey IS DISTINCT FROM ({_LARGEST_DATASET_SQL})"
+)})
+SELECT a.kingdom, a.phylum, a."class", a."order", a.family, a.genus, a.species,
+       a.relative, a.level, b.relative AS relative_without, b.level AS level_without,
+       ({_LARGEST_DATASET_SQL}) AS datasetkey,
+       NOT (a.relative IS NOT DISTINCT FROM b.relative AND a.level IS NOT DISTINCT FROM b.level) AS changed
+FROM full_answers a LEFT JOIN reduced_answers b
+  ON a.kingdom = b.kingdom AND a.phylum = b.phylum AND a."class" = b."class" AND a."order" = b."order"
+ AND a.family = b.family AND a.genus = b.genus AND a.species = b.species
+"""
