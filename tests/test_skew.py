@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,22 @@ from cladewise.operators.skew import hot_keys, salted_join, skew_join
 from tests.rows import rows_of
 
 
+@contextlib.contextmanager
+def session_settings(spark, settings):
+    """Apply runtime settings for one test and put the previous values back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @pytest.fixture()
 def skewed(spark):
     # Made-up rows: one key holds a third of them; the others are spread thin.
@@ -41,10 +59,12 @@ def test_same_rows_as_plain_join(spark, skewed, how):
 
 def test_hot_key_is_spread_over_tasks(spark, skewed):
     left, right = skewed
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
         def rows_per_task(df):
             return [r["count"] for r in df.groupBy(F.spark_partition_id().alias("task")).count().collect()]
 
@@ -53,10 +73,6 @@ def test_hot_key_is_spread_over_tasks(spark, skewed):
         assert max(plain) >= 10000  # the hot key lands in one task
         assert max(salted) < 0.6 * max(plain)
         assert sum(salted) == sum(plain)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
 @pytest.mark.parametrize("method", ["adaptive", "salt"])
@@ -81,16 +97,11 @@ def test_adaptive_execution_splits_the_hot_key(spark, skewed):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
+    with session_settings(spark, settings):
         joined = skew_join(left, summary, ["key"], "left")
         joined.collect()
         plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert "skew=true" in plan
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
 
 
 def test_closest_relatives_split_a_genus_holding_a_third_of_the_lineages(spark):
@@ -111,17 +122,45 @@ def test_closest_relatives_split_a_genus_holding_a_third_of_the_lineages(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
+    with session_settings(spark, settings):
         result = closest_relatives(counts.repartition(8))
         hot = {r["species"]: (r["relative"], r["level"]) for r in result.collect() if r["genus"] == "Hot"}
         plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
     # The two most-sighted names of the hot genus have 7 sightings: h00006 first, h00013 second.
     assert len(hot) == 3000
     assert hot["h00006"] == ("h00013", "genus")
     assert all(answer == ("h00006", "genus") for name, answer in hot.items() if name != "h00006")
     assert "skew=true" in plan
+
+
+def test_climb_splits_a_kingdom_of_single_lineage_genera(spark):
+    from cladewise.operators.relatives import closest_relatives
+
+    # Made-up counts: 1,200 single-lineage genera in one kingdom and order, thirty families.
+    rows = [("K", "P", "C", "O", f"F{i % 30}", f"G{i}", f"s{i:04d}", 1 + (i * 7) % 11) for i in range(1200)]
+    columns = ["kingdom", "phylum", "class", "order", "family", "genus", "species", "sightings"]
+    counts = spark.createDataFrame(rows, ", ".join(f"{c} {'long' if c == 'sightings' else 'string'}"
+                                                   for c in columns))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with session_settings(spark, settings):
+        result = closest_relatives(counts.repartition(8), pool="all")
+        got = {r["species"]: (r["relative"], r["level"], r["relative_sightings"]) for r in result.collect()}
+        plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Every lineage's best other lineage is in its own family: most sightings, then smallest name.
+    by_family = {}
+    for _, _, _, _, family, _, species, n in rows:
+        by_family.setdefault(family, []).append((-n, species))
+    want = {}
+    for _, _, _, _, family, _, species, n in rows:
+        best = min(c for c in by_family[family] if c[1] != species)
+        want[species] = (best[1], "family", -best[0])
+    assert got == want
+    assert "skew=true" in plan
