@@ -179,3 +179,33 @@ def relative_stability(
         *ranks, "relative", "level", "relative_without", "level_without",
         left_out.alias(dataset), changed.alias("changed"),
     )
+
+
+def kingdom_resolution_summary(
+    counts: DataFrame,
+    ranks: Sequence[str] = LINEAGE_RANKS,
+) -> DataFrame:
+    """Per root taxon (kingdom): lineages, sightings and where their relatives come from.
+
+    ``at_genus``, ``above_genus`` and ``unresolved`` count lineages under the
+    default rule; ``above_genus_all`` and ``unresolved_all`` under the
+    all-lineages rule (the two rules always agree at genus). Both answers
+    come from the same counts, and each is reduced to one row per kingdom
+    before the two are joined.
+    """
+    ranks = list(ranks)
+    root, genus_level = ranks[0], ranks[-2]
+    resolved = F.col("level").isNotNull()
+    above = resolved & (F.col("level") != genus_level)
+    coded = closest_relatives(counts, ranks, keep_sightings=True).groupBy(root).agg(
+        F.count(F.lit(1)).alias("lineages"),
+        F.sum("sightings").alias("sightings"),
+        F.count_if(F.col("level") == genus_level).alias("at_genus"),
+        F.count_if(above).alias("above_genus"),
+        F.count_if(~resolved).alias("unresolved"),
+    )
+    everyone = closest_relatives(counts, ranks, pool="all").groupBy(root).agg(
+        F.count_if(above).alias("above_genus_all"),
+        F.count_if(~resolved).alias("unresolved_all"),
+    )
+    return coded.join(everyone, on=root, how="inner")

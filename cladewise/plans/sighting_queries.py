@@ -286,3 +286,27 @@ SELECT {sql.GENUS_PATH_SQL}, count(*) AS lineages, count(*) * count(*) AS ordere
        sum(sightings) AS sightings, count(*) * sum(sightings) AS peer_sightings
 FROM ({SPECIES_COUNTS_SQL}) AS c GROUP BY {sql.GENUS_PATH_SQL}
 """
+
+
+def kingdom_resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kingdom: lineages, sightings, and how many find their relative at genus, above it or not at all."""
+    return reports.kingdom_resolution_summary(_counts(spark, data_dir))
+
+
+KINGDOM_RESOLUTION_SUMMARY_SQL = f"""
+WITH coded AS (
+  SELECT kingdom, count(*) AS lineages, sum(sightings) AS sightings,
+         count(*) FILTER (WHERE level = 'genus') AS at_genus,
+         count(*) FILTER (WHERE level IS NOT NULL AND level <> 'genus') AS above_genus,
+         count(*) FILTER (WHERE level IS NULL) AS unresolved
+  FROM ({_RELATIVES}) AS r GROUP BY kingdom
+),
+everyone AS (
+  SELECT kingdom,
+         count(*) FILTER (WHERE level IS NOT NULL AND level <> 'genus') AS above_genus_all,
+         count(*) FILTER (WHERE level IS NULL) AS unresolved_all
+  FROM ({_RELATIVES_ALL}) AS r GROUP BY kingdom
+)
+SELECT coded.*, everyone.above_genus_all, everyone.unresolved_all
+FROM coded JOIN everyone ON coded.kingdom = everyone.kingdom
+"""
