@@ -63,8 +63,14 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--pool", default="congeneric", choices=["congeneric", "all"])
     s.add_argument("--counts-out", default=None, help="where to keep the per-lineage counts table")
 
-    for name in ("stream-ingest", "stream-counts", "stream-relatives", "stream-reports"):
-        s = sub.add_parser(name)
+    stream_help = {
+        "stream-ingest": "append arriving occurrence files to the sightings text",
+        "stream-counts": "keep per-lineage sighting counts of arriving occurrence files",
+        "stream-relatives": "keep every lineage's closest relative as sightings files arrive",
+        "stream-reports": "keep the level counts of arriving relatives listing files",
+    }
+    for name, text in stream_help.items():
+        s = sub.add_parser(name, help=text)
         s.add_argument("source_dir")
         s.add_argument("output")
         s.add_argument("checkpoint")
