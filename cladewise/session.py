@@ -67,11 +67,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster a machine-local folder would be invisible to executors, so an
     unset value is an error there.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a Spark Connect session has no local SparkContext
+    if not configured and sc is not None:
+        configured = sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach "
             "(HDFS, S3, GCS, ...) before running streaming or checkpointed jobs"

@@ -25,6 +25,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -101,7 +102,10 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     once its ``_SUCCESS`` marker exists; the zero-padded batch ids make the
     newest version the largest name.
     """
-    jvm = spark.sparkContext._jvm
+    try:
+        jvm = spark.sparkContext._jvm
+    except Exception:
+        return _latest_version_by_discovery(spark, table_dir)
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
@@ -115,6 +119,20 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return os.path.join(table_dir, max(done)) if done else None
 
 
+def _latest_version_by_discovery(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest version found by Parquet partition discovery, for sessions without a JVM gateway.
+
+    Partition discovery cannot see the ``_SUCCESS`` markers, so a version
+    still being written can be picked; the listing above is preferred.
+    """
+    try:
+        versions = spark.read.parquet(table_dir).select(VERSION_PREFIX.rstrip("=")).distinct()
+    except Exception:
+        return None
+    newest = versions.agg(F.max(VERSION_PREFIX.rstrip("="))).first()[0]
+    return None if newest is None else os.path.join(table_dir, f"{VERSION_PREFIX}{int(newest):012d}")
+
+
 def read_published(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """The newest complete version of a published table (empty before the first batch)."""
     latest = latest_version(spark, table_dir)

@@ -92,3 +92,13 @@ def test_level_counts_of_listing_files(spark, scratch_dir):
 def test_nothing_published_yet_reads_empty(spark, scratch_dir):
     empty = streaming.read_published(spark, os.path.join(scratch_dir, "none"), LEVEL_COUNTS_SCHEMA)
     assert empty.count() == 0 and empty.columns == ["level", "n_species"]
+
+
+def test_newest_version_by_partition_discovery(spark, scratch_dir):
+    from cladewise.streaming.jobs import _latest_version_by_discovery, publish_version
+
+    table = os.path.join(scratch_dir, "published")
+    for batch in (0, 3, 12):
+        publish_version(spark.createDataFrame([(batch,)], "n long"), table, batch)
+    assert _latest_version_by_discovery(spark, table) == os.path.join(table, "version=000000000012")
+    assert _latest_version_by_discovery(spark, os.path.join(scratch_dir, "missing")) is None
