@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from cladewise.plans import listing_queries, occurrence_queries, sighting_queries
@@ -81,3 +83,20 @@ def test_top_two_is_limited_before_the_shuffle(spark):
 def test_counting_combines_before_the_shuffle(spark):
     plan = plan_of(occurrence_queries.species_counts_from_occurrences(spark, data_dir("sf0.001")))
     assert "partial_count" in plan
+
+
+def unpartitioned_windows(df) -> int:
+    """Window operators with no partition columns in the physical plan: they run in a single task."""
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    return sum(1 for node in nodes if node["class"].endswith("WindowExec") and not node.get("partitionSpec"))
+
+
+@pytest.mark.parametrize("module,name", QUERIES, ids=[n for _, n in QUERIES])
+def test_windows_are_partitioned(spark, module, name):
+    df = getattr(module, name)(spark, data_dir("sf0.001"))
+    if name == "top_sighted_lineages":
+        # Numbering the twenty rows left after the per-task top-20 is the one single-task window.
+        assert unpartitioned_windows(df) == 1
+        assert "TakeOrderedAndProject(limit=20" in plan_of(df)
+        return
+    assert unpartitioned_windows(df) == 0, f"{name} runs a window in one task"
