@@ -5,9 +5,10 @@ Jobs::
     ingest     OCCURRENCES... --sightings-out DIR [--sample-out DIR] [--sample-size N]
     relatives  SIGHTINGS RELATIVES_OUT [--malformed-out DIR] [--pool congeneric|all] [--up-to RANK]
                [--format text|parquet] [--on-malformed drop|fail] [--counts-out DIR]
+               [--skew adaptive|salt]
     reports    LISTING LEVELS_OUT NO_RELATIVES_OUT [--format text|parquet]
     pipeline   OCCURRENCES RELATIVES_OUT LEVELS_OUT NO_RELATIVES_OUT [--pool congeneric|all]
-               [--counts-out DIR]
+               [--counts-out DIR] [--skew adaptive|salt]
     stream-ingest     SOURCE_DIR OUTPUT_DIR CHECKPOINT_DIR
     stream-counts     SOURCE_DIR TABLE_DIR CHECKPOINT_DIR
     stream-relatives  SOURCE_DIR TABLE_DIR CHECKPOINT_DIR
@@ -48,6 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--up-to", default=None)
     s.add_argument("--on-malformed", default="drop", choices=["drop", "fail"])
     s.add_argument("--counts-out", default=None, help="where to keep the per-lineage counts table")
+    s.add_argument("--skew", default="adaptive", choices=["adaptive", "salt"],
+                   help="split hot join keys by adaptive execution or by explicit salting")
 
     s = sub.add_parser("reports", help="relatives listing to the level-count and no-relatives files")
     s.add_argument("listing")
@@ -62,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("no_relatives_out")
     s.add_argument("--pool", default="congeneric", choices=["congeneric", "all"])
     s.add_argument("--counts-out", default=None, help="where to keep the per-lineage counts table")
+    s.add_argument("--skew", default="adaptive", choices=["adaptive", "salt"],
+                   help="split hot join keys by adaptive execution or by explicit salting")
 
     stream_help = {
         "stream-ingest": "append arriving occurrence files to the sightings text",
@@ -89,12 +94,14 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "relatives":
         jobs.closest_relative_job(spark, args.sightings, args.relatives_out, args.malformed_out,
                                   fmt=args.format, pool=args.pool, up_to=args.up_to,
-                                  on_malformed=args.on_malformed, counts_out=args.counts_out)
+                                  on_malformed=args.on_malformed, counts_out=args.counts_out,
+                                  skew=args.skew)
     elif args.job == "reports":
         jobs.reports_job(spark, args.listing, args.levels_out, args.no_relatives_out, fmt=args.format)
     elif args.job == "pipeline":
         jobs.pipeline_job(spark, args.occurrences, args.relatives_out, args.levels_out,
-                          args.no_relatives_out, pool=args.pool, counts_out=args.counts_out)
+                          args.no_relatives_out, pool=args.pool, counts_out=args.counts_out,
+                          skew=args.skew)
     else:
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
         query = _start_stream(spark, args, trigger)

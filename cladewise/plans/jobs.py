@@ -84,6 +84,7 @@ def closest_relative_job(
     mode: str = "errorifexists",
     on_malformed: str = "drop",
     counts_out: str | None = None,
+    skew: str = "adaptive",
 ) -> None:
     """Sightings text to the relatives listing (part files), quarantining malformed lines.
 
@@ -97,12 +98,13 @@ def closest_relative_job(
     The per-lineage counts are written as a Parquet table first (at
     ``counts_out``, or in a fresh folder under the session's checkpoint
     folder) and the relatives are computed from it, so a lost executor
-    never makes Spark rescan the sightings.
+    never makes Spark rescan the sightings. ``skew`` picks how hot join keys
+    are split (see :func:`cladewise.operators.skew.skew_join`).
     """
     lines = read_lines(spark, sightings_path, fmt)
     counts = species_counts(parse_sighting_lines(lines, on_malformed=on_malformed))
     counts = counts_table(spark, counts, counts_out, "closest_relative_job")
-    relatives = closest_relatives(counts, pool=pool, up_to=up_to)
+    relatives = closest_relatives(counts, pool=pool, up_to=up_to, skew=skew)
     write_lines(relative_lines(relatives), relatives_out, mode=mode)
     if malformed_out:
         bad = malformed_sighting_lines(lines)
@@ -151,6 +153,7 @@ def pipeline_job(
     mode: str = "errorifexists",
     single_file: bool = True,
     counts_out: str | None = None,
+    skew: str = "adaptive",
 ) -> None:
     """All three steps: occurrence records to the relatives listing and both reports.
 
@@ -163,5 +166,5 @@ def pipeline_job(
     """
     counts = species_counts(clean_sightings(read_occurrences(spark, occurrences_path)))
     counts = counts_table(spark, counts, counts_out, "pipeline_job")
-    write_lines(relative_lines(closest_relatives(counts, pool=pool)), relatives_out, mode=mode)
+    write_lines(relative_lines(closest_relatives(counts, pool=pool, skew=skew)), relatives_out, mode=mode)
     reports_job(spark, relatives_out, levels_out, no_relatives_out, mode=mode, single_file=single_file)

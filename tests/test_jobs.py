@@ -103,7 +103,7 @@ def test_command_line(spark, scratch_dir):
     sightings = os.path.join(scratch_dir, "sightings")
     assert main(["ingest", os.path.join(data, "occurrences.parquet"), "--sightings-out", sightings]) == 0
     relatives = os.path.join(scratch_dir, "relatives")
-    assert main(["relatives", sightings, relatives, "--pool", "all"]) == 0
+    assert main(["relatives", sightings, relatives, "--pool", "all", "--skew", "salt"]) == 0
     assert main(["reports", relatives, os.path.join(scratch_dir, "l"), os.path.join(scratch_dir, "n")]) == 0
     assert text_lines(os.path.join(scratch_dir, "l"))
 
