@@ -47,3 +47,19 @@ def test_work_folders_live_under_the_session_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     first, second = fresh_work_dir(spark, "job"), fresh_work_dir(spark, "job")
     assert first.startswith(root) and second.startswith(root) and first != second
+
+
+def test_session_settings_for_the_jobs(spark):
+    from cladewise.session import SCALE_SETTINGS, build_session
+
+    session = build_session(master="local[2]", shuffle_partitions=12)
+    try:
+        assert session.conf.get("spark.sql.shuffle.partitions") == "12"
+        assert session.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+        assert SCALE_SETTINGS["spark.sql.adaptive.autoBroadcastJoinThreshold"] == "64m"
+    finally:
+        # The test session is shared: put back what the other tests expect.
+        session.conf.set("spark.sql.shuffle.partitions", "8")
+        session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        session.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
