@@ -77,12 +77,12 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def cheapest_first(counts: DataFrame, rules: dict[str, str], sample_fraction: float = 0.01, sample_rows: int = 2000) -> list[str]:
-    """Rule names by rejected rows per second, highest first, as measured on a sample.
+def cheapest_first(counts: DataFrame, rules: dict[str, str]) -> list[str]:
+    """Rule names by rejected rows per second, highest first, as measured on the rows of `counts`.
 
-    The order changes only the cost of the cascade, never its verdict. `sample_rows` bounds the sample.
+    The order changes only the cost of the cascade, never its verdict.
     """
-    sample = counts.sample(sample_fraction, seed=7).limit(sample_rows).persist()
+    sample = counts.persist()
 
     def measured(rule: str) -> tuple[int, float]:
         start = time.perf_counter()
@@ -98,12 +98,19 @@ def cheapest_first(counts: DataFrame, rules: dict[str, str], sample_fraction: fl
     return sorted(rules, key=lambda name: (-gains[name], name))
 
 
-def quality_verdicts(docs: DataFrame, rules: dict[str, str] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def quality_verdicts(
+    docs: DataFrame,
+    rules: dict[str, str] | None = None,
+    sample_fraction: float = 0.01,
+    sample_rows: int = 2000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
     """Keep or reject every whole text.
 
     The base rules reject texts of under 20 words and those with over 30% of their words in repeated
     windows. The others run as a cascade: a text that one rule rejects skips all later ones, so the
-    rules that reject most per second go first.
+    rules that reject most per second go first, as measured on a sample of at most `sample_rows`.
 
     A null text has no words and is rejected. Each input row gives one row, whatever its id; other
     columns are not kept, so their names cannot clash with the counts.
@@ -114,8 +121,9 @@ def quality_verdicts(docs: DataFrame, rules: dict[str, str] | None = None, id_co
     rules = RULES if rules is None else rules
     counts = text_counts(docs, id_col, text_col)
     base = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
+    sample = docs.sample(sample_fraction, seed=7).limit(sample_rows)
     cascade = F.when(base, F.lit(None).cast("string"))
-    for name in cheapest_first(counts, rules):
+    for name in cheapest_first(text_counts(sample, id_col, text_col), rules):
         cascade = cascade.when(F.expr(rules[name]), F.lit(name))
     return (
         counts.withColumn("failed_rule", cascade)
