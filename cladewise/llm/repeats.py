@@ -135,21 +135,21 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     rows.mapInPandas(parse, f"id {kind}, part long, first long, last long, shared long, h1 long, h2 long").write.parquet(f"{folder}/parse")
     parsed = spark.read.parquet(f"{folder}/parse")
-    same_part = Window.partitionBy("shared")
+    place = F.xxhash64("id", "part", "first")
     dictionary = (
-        parsed.groupBy("shared", "h1", "h2")
-        .agg(F.count("*").alias("times"), F.min(F.struct("id", "part", "first")).alias("sample"))
-        .withColumn("phrases", F.count("*").over(same_part))
+        parsed.groupBy("h1", "h2")
+        .agg(F.count("*").alias("times"), F.min("shared").alias("shared"), F.min(place).alias("sample"))
+        .withColumn("phrases", F.count("*").over(Window.partitionBy("shared")))
         .filter("times > 1 or phrases > 1")
-        .select(F.struct("shared", "h1", "h2").alias("phrase"), "times", "phrases", "sample")
+        .select(F.struct("h1", "h2").alias("phrase"), "times", "phrases", "sample")
     )
-    found = parsed.join(dictionary, F.struct("shared", "h1", "h2") == F.col("phrase")).select(
+    found = parsed.join(dictionary, F.struct("h1", "h2") == F.col("phrase")).select(
         "id",
         "part",
         "first",
         "last",
         (F.col("times") > 1).alias("repeats"),
-        ((F.col("phrases") > 1) & F.struct("id", "part", "first").eqNullSafe(F.col("sample"))).alias("compare"),
+        ((F.col("phrases") > 1) & (place == F.col("sample"))).alias("compare"),
     )
     found.filter("repeats or compare").write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
