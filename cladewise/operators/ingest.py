@@ -71,12 +71,16 @@ def sample_first_files(spark: SparkSession, path: str | list[str], n: int = 1000
     archive of any size reads a handful of files instead of the whole
     archive. The result equals :func:`sample_sightings` over all files.
     """
-    files = sorted(read_occurrences(spark, path).inputFiles())
+    occurrences = read_occurrences(spark, path)
+    # The metadata column writes paths without a host as file:/..., the list as file:///...
+    files = sorted(file.replace(":///", ":/", 1) for file in occurrences.inputFiles())
     if not files:
-        return sample_sightings(read_occurrences(spark, path), n)
+        return sample_sightings(occurrences, n)
     take = 1
     while True:
-        prefix = read_occurrences(spark, files[:take])
+        # Spark skips the other files. Opening these by name would fail on encoded names and lose
+        # the columns that folder names hold.
+        prefix = occurrences.filter(F.col(_FILE_PATH).isin(files[:take]))
         if take >= len(files) or clean_sightings(prefix).limit(n).count() >= n:
             return sample_sightings(prefix, n)
         take = min(len(files), take * 2)

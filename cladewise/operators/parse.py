@@ -17,6 +17,7 @@ from cladewise.functions.lines import (
     LABEL_SEPARATOR,
     field,
     relative_line_reason,
+    TAB,
     sighting_line_reason,
     split_fields,
 )
@@ -30,6 +31,7 @@ def parse_sighting_lines(
     lines: DataFrame,
     ranks: Sequence[str] = LINEAGE_RANKS,
     on_malformed: str = "drop",
+    empty_species: bool = False,
 ) -> DataFrame:
     """One row per valid sightings line, with the rank names verbatim.
 
@@ -37,11 +39,14 @@ def parse_sighting_lines(
     non-empty. An empty field is an empty string, never null. With
     ``on_malformed="drop"`` invalid lines give no row (see
     :func:`malformed_sighting_lines` for them); ``"fail"`` stops the job at the
-    first one with its reason.
+    first one with its reason. ``empty_species=True`` also accepts an empty last
+    field, to read back text that ingest wrote from records with such names.
     """
     n = len(ranks)
     split = lines.select(F.col(LINE), split_fields(LINE).alias(_FIELDS))
-    valid = (F.size(_FIELDS) == n) & (field(F.col(_FIELDS), n - 1) != "")
+    valid = F.size(_FIELDS) == n
+    if not empty_species:
+        valid = valid & (field(F.col(_FIELDS), n - 1) != "")
     if on_malformed == "fail":
         split = split.filter(
             F.when(
@@ -63,6 +68,22 @@ def parse_sighting_lines(
     return split.select(*[field(F.col(_FIELDS), i).alias(r) for i, r in enumerate(ranks)])
 
 
+def count_sighting_lines(lines: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS) -> DataFrame:
+    """Sightings per lineage of the valid lines, counted before they are split.
+
+    Equal lines are equal lineages, so whole lines are grouped first and only the distinct ones are
+    split. The result equals counting the rows of :func:`parse_sighting_lines`. No rank is null.
+    """
+    tabs = F.length(LINE) - F.length(F.replace(F.col(LINE), F.lit(TAB), F.lit("")))
+    valid = lines.filter((tabs == len(ranks) - 1) & ~F.endswith(F.col(LINE), F.lit(TAB)))
+    fields = split_fields(LINE)
+    return (
+        valid.groupBy(LINE)
+        .agg(F.count(F.lit(1)).alias("sightings"))
+        .select(*[F.coalesce(field(fields, i), F.lit("")).alias(r) for i, r in enumerate(ranks)], "sightings")
+    )
+
+
 def malformed_sighting_lines(lines: DataFrame, n_ranks: int = len(LINEAGE_RANKS)) -> DataFrame:
     """The sightings lines that cannot be read, each with the first reason that applies.
 

@@ -237,12 +237,11 @@ def _lineage_answers(
     """
     ranks = [*parents, leaf]
     genus_depth = len(parents)
-    # Lineages are complete and counted at least once. The filter changes no
-    # answer, but every branch below starts from this same subtree: the join
+    # A lineage has no null rank and a count, which may be zero. The filter keeps all of them, but every branch below starts from this same subtree: the join
     # on the genus path would otherwise add inferred null tests to one branch
     # only, and a pruned count to another, and Spark could no longer run the
     # scan and shuffle of the raw sightings once and reuse that exchange.
-    counts = counts.filter(all_present(ranks) & (F.col("sightings") > 0))
+    counts = counts.filter(all_present(ranks) & (F.col("sightings") >= 0))
     genus_top = _genus_top(counts, parents, leaf)
 
     def finish(df: DataFrame, cand: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Estimates over whole occurrence archives, each in one pass over the records.
 
-Distinct lineages per kingdom come from HyperLogLog++ sketches, so the
+Distinct lineages per kingdom come from HyperLogLog sketches, so the
 shuffle carries fixed-size sketches rather than lineage names. Heavy
 lineages need the names of the few that qualify, so they come from
 per-lineage counts that combine inside every task before the shuffle.
@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from cladewise.schema import LINEAGE_RANKS
 
-# Relative standard deviation of the HyperLogLog++ distinct counts: 1%, so
-# the 5% error bound holds with a wide margin.
-DEFAULT_RSD = 0.01
+# Base-two logarithm of the number of registers in a distinct-count sketch:
+# about 0.8% standard error, so the 5% error bound holds with a wide margin.
+DEFAULT_LG_K = 14
 
 
 def approx_distinct_lineages(
     sightings: DataFrame,
     ranks: Sequence[str] = LINEAGE_RANKS,
-    rsd: float = DEFAULT_RSD,
+    lg_k: int = DEFAULT_LG_K,
 ) -> DataFrame:
-    """Estimated distinct lineages per root taxon (kingdom), from HyperLogLog++ sketches.
+    """Estimated distinct lineages per root taxon (kingdom), from HyperLogLog sketches.
 
     Each task folds its rows into one fixed-size sketch per kingdom, so the
     shuffle carries sketches, not names. Repeated rows do not change the
@@ -33,9 +33,9 @@ def approx_distinct_lineages(
     """
     root = ranks[0]
     return sightings.groupBy(root).agg(
-        F.approx_count_distinct(F.struct(*[F.col(r) for r in ranks]), rsd).cast("double").alias(
-            "lineages_estimate"
-        )
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*[F.col(r) for r in ranks]), F.lit(lg_k)))
+        .cast("double")
+        .alias("lineages_estimate")
     )
 
 

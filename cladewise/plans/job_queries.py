@@ -27,7 +27,7 @@ def ingest_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     work = fresh_work_dir(spark, "ingest_text_roundtrip")
     out = os.path.join(work, "sightings")
     jobs.ingest_job(spark, table_path(data_dir, OCCURRENCES), out, os.path.join(work, "sample"))
-    return parse_sighting_lines(read_lines(spark, out))
+    return parse_sighting_lines(read_lines(spark, out), empty_species=True)
 
 
 INGEST_TEXT_ROUNDTRIP_SQL = sql.SIGHTINGS_FROM_OCCURRENCES_SQL

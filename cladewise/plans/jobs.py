@@ -23,6 +23,8 @@ from cladewise.functions.lines import (
 from cladewise.operators.counts import species_counts
 from cladewise.operators.ingest import clean_sightings, sample_first_files
 from cladewise.operators.parse import (
+    count_sighting_lines,
+    malformed_relative_lines,
     malformed_sighting_lines,
     parse_sighting_lines,
     well_formed_relative_fields,
@@ -32,7 +34,7 @@ from cladewise.operators.reports import level_counts, relative_lines
 from cladewise.schema import LINEAGE_RANKS
 from cladewise.session import fresh_work_dir
 from cladewise.sources.occurrences import read_occurrences
-from cladewise.sources.text import LINE, read_lines, reject_line_breaks, write_lines
+from cladewise.sources.text import LINE, read_lines, refuse_existing, reject_separators, write_lines
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -62,15 +64,15 @@ def ingest_job(
 
     Both outputs are headerless tab-separated UTF-8 lines with names written
     verbatim; earlier output is replaced. A name holding a line break would
-    split a sighting in two, so it stops the job instead.
+    split a sighting in two, and a tab its fields, so either stops the job instead.
     """
     sightings = clean_sightings(read_occurrences(spark, occurrences_path))
-    lines = sightings.select(format_sighting_line(LINEAGE_RANKS).alias(LINE))
-    write_lines(reject_line_breaks(lines), sightings_out, mode=mode)
+    lines = reject_separators(sightings, LINEAGE_RANKS).select(format_sighting_line(LINEAGE_RANKS).alias(LINE))
+    write_lines(lines, sightings_out, mode=mode)
     if sample_out:
         sample = sample_first_files(spark, occurrences_path, sample_size)
-        sample_lines = sample.select(format_sighting_line(LINEAGE_RANKS).alias(LINE))
-        write_lines(reject_line_breaks(sample_lines), sample_out, mode=mode, single_file=True)
+        sample_lines = reject_separators(sample, LINEAGE_RANKS).select(format_sighting_line(LINEAGE_RANKS).alias(LINE))
+        write_lines(sample_lines, sample_out, mode=mode, single_file=True)
 
 
 def closest_relative_job(
@@ -101,8 +103,13 @@ def closest_relative_job(
     never makes Spark rescan the sightings. ``skew`` picks how hot join keys
     are split (see :func:`cladewise.operators.skew.skew_join`).
     """
+    if mode == "errorifexists":
+        refuse_existing(spark, relatives_out, malformed_out)
     lines = read_lines(spark, sightings_path, fmt)
-    counts = species_counts(parse_sighting_lines(lines, on_malformed=on_malformed))
+    if on_malformed == "drop":
+        counts = count_sighting_lines(lines)
+    else:
+        counts = species_counts(parse_sighting_lines(lines, on_malformed=on_malformed))
     counts = counts_table(spark, counts, counts_out, "closest_relative_job")
     relatives = closest_relatives(counts, pool=pool, up_to=up_to, skew=skew)
     write_lines(relative_lines(relatives), relatives_out, mode=mode)
@@ -119,6 +126,7 @@ def reports_job(
     fmt: str = "text",
     mode: str = "errorifexists",
     single_file: bool = True,
+    malformed_out: str | None = None,
 ) -> None:
     """Relatives listing to the two report files.
 
@@ -129,9 +137,16 @@ def reports_job(
     parallel part files instead, for listings with very many unresolved
     species. The listing folder is read whole, with or without a trailing
     slash. The well-formed lines feed both outputs, so they are cached for
-    the two writes and released afterwards.
+    the two writes and released afterwards. Lines that cannot be read go to
+    ``malformed_out``, if given, as ``line<TAB>reason`` text.
     """
-    fields = well_formed_relative_fields(read_lines(spark, listing_path, fmt)).persist()
+    if mode == "errorifexists":
+        refuse_existing(spark, levels_out, no_relatives_out, malformed_out)
+    lines = read_lines(spark, listing_path, fmt)
+    if malformed_out:
+        bad = malformed_relative_lines(lines)
+        write_lines(bad.select(F.concat_ws("\t", LINE, "reason").alias(LINE)), malformed_out, mode=mode)
+    fields = well_formed_relative_fields(lines).persist()
     try:
         levels = level_counts(fields.select(label_level(field(F.col("fields"), 2)).alias("level")))
         write_lines(levels.select(format_level_count("level", "n_species").alias(LINE)), levels_out,
@@ -164,7 +179,10 @@ def pipeline_job(
     so after the one pass over the archive a lost executor never sends Spark
     back to rescan it.
     """
+    if mode == "errorifexists":
+        refuse_existing(spark, relatives_out, levels_out, no_relatives_out)
     counts = species_counts(clean_sightings(read_occurrences(spark, occurrences_path)))
+    counts = reject_separators(counts, LINEAGE_RANKS)
     counts = counts_table(spark, counts, counts_out, "pipeline_job")
     write_lines(relative_lines(closest_relatives(counts, pool=pool, skew=skew)), relatives_out, mode=mode)
     reports_job(spark, relatives_out, levels_out, no_relatives_out, mode=mode, single_file=single_file)

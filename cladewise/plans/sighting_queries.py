@@ -18,7 +18,7 @@ from cladewise.plans.tables import load_sighting_lines
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counting.species_counts(parse.parse_sighting_lines(load_sighting_lines(spark, data_dir)))
+    return parse.count_sighting_lines(load_sighting_lines(spark, data_dir))
 
 
 def parse_sighting_lines(spark: SparkSession, data_dir: str) -> DataFrame:

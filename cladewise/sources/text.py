@@ -12,7 +12,9 @@ holds a ``line`` column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE = "line"
@@ -54,16 +56,22 @@ def write_lines(
     out.write.mode(mode).option("lineSep", "\n").text(path)
 
 
-def reject_line_breaks(lines: DataFrame, column: str = LINE) -> DataFrame:
-    """Fail the job on a value holding a line break, which would split a row.
+def reject_separators(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Stop the job at a name that holds a tab or a line break.
 
-    Names are written verbatim; a tab or a newline inside a name would make the
-    file unreadable, so such a value stops the write with a clear message
-    instead of producing a corrupt file.
+    Names are written verbatim, so such a name would split its field or its line and the record
+    would be lost on reading. Call this before the names are joined into a line.
     """
-    bad = F.col(column).contains("\n") | F.col(column).contains("\r")
-    return lines.withColumn(
-        column,
-        F.when(bad, F.raise_error(F.concat(F.lit("line break inside a written value: "), F.col(column))))
-        .otherwise(F.col(column)),
-    )
+    def checked(name: str) -> Column:
+        message = F.concat(F.lit(f"tab or line break inside {name}: "), F.col(name))
+        return F.when(F.col(name).rlike("[\t\n\r]"), F.raise_error(message)).otherwise(F.col(name))
+
+    return df.withColumns({name: checked(name) for name in columns})
+
+
+def refuse_existing(spark: SparkSession, *paths: str | None) -> None:
+    """Raise if any of the output folders exists, before any work is done."""
+    for path in filter(None, paths):
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            raise FileExistsError(f"output folder {path} already exists")

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cladewise.functions.lines import format_sighting_line
 from cladewise.operators.counts import species_counts
 from cladewise.operators.ingest import clean_sightings
-from cladewise.operators.parse import malformed_sighting_lines, parse_sighting_lines
+from cladewise.operators.parse import count_sighting_lines, malformed_sighting_lines, parse_sighting_lines
 from cladewise.operators.relatives import closest_relatives
 from cladewise.operators.reports import level_counts, listing_levels
 from cladewise.plans.tables import OCCURRENCES, RELATIVE_LINES, SIGHTING_LINES, table_path
@@ -43,9 +43,11 @@ from cladewise.schema import (
     RELATIVES_SCHEMA,
 )
 from cladewise.session import fresh_work_dir
-from cladewise.sources.text import LINE
+from cladewise.sources.text import LINE, reject_separators
 
 VERSION_PREFIX = "version="
+# Versions of a published table that a running job leaves in place for readers.
+KEEP_VERSIONS = 10
 LINE_SCHEMA = T.StructType([T.StructField(LINE, T.StringType(), True)])
 
 
@@ -89,9 +91,13 @@ def line_stream(
 # Publishing complete tables as versions
 
 
+def version_path(table_dir: str, batch_id: int) -> str:
+    return os.path.join(table_dir, f"{VERSION_PREFIX}{batch_id:012d}")
+
+
 def publish_version(table: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one complete version of a table; replaying a batch rewrites the same version."""
-    table.write.mode("overwrite").parquet(os.path.join(table_dir, f"{VERSION_PREFIX}{batch_id:012d}"))
+    table.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
@@ -102,10 +108,7 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     once its ``_SUCCESS`` marker exists; the zero-padded batch ids make the
     newest version the largest name.
     """
-    try:
-        jvm = spark.sparkContext._jvm
-    except Exception:
-        return _latest_version_by_discovery(spark, table_dir)
+    jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
@@ -119,20 +122,6 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return os.path.join(table_dir, max(done)) if done else None
 
 
-def _latest_version_by_discovery(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest version found by Parquet partition discovery, for sessions without a JVM gateway.
-
-    Partition discovery cannot see the ``_SUCCESS`` markers, so a version
-    still being written can be picked; the listing above is preferred.
-    """
-    try:
-        versions = spark.read.parquet(table_dir).select(VERSION_PREFIX.rstrip("=")).distinct()
-    except Exception:
-        return None
-    newest = versions.agg(F.max(VERSION_PREFIX.rstrip("="))).first()[0]
-    return None if newest is None else os.path.join(table_dir, f"{VERSION_PREFIX}{int(newest):012d}")
-
-
 def read_published(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """The newest complete version of a published table (empty before the first batch)."""
     latest = latest_version(spark, table_dir)
@@ -141,20 +130,40 @@ def read_published(spark: SparkSession, table_dir: str, schema: T.StructType) ->
     return spark.read.parquet(latest)
 
 
-def _publisher(table_dir: str, transform=None):
+def _publisher(table_dir: str, transform=None, keep_versions: int = KEEP_VERSIONS):
+    """A batch writer that publishes versions and removes its own older ones beyond ``keep_versions``."""
+    published: list[int] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if transform is None:
             publish_version(batch, table_dir, batch_id)
-            return
-        batch.persist()
-        try:
-            publish_version(transform(batch), table_dir, batch_id)
-        finally:
-            batch.unpersist()
+        else:
+            batch.persist()
+            try:
+                publish_version(transform(batch), table_dir, batch_id)
+            finally:
+                batch.unpersist()
+        if batch_id not in published:
+            published.append(batch_id)
+        while len(published) > keep_versions:
+            _remove_version(batch.sparkSession, table_dir, published.pop(0))
 
     return write_batch
 
 
+def _remove_version(spark: SparkSession, table_dir: str, batch_id: int) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version_path(table_dir, batch_id))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _check_table(spark: SparkSession, table_dir: str, checkpoint_dir: str) -> None:
+    """Refuse a new checkpoint on a table that has versions: its batches would count from zero again."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint_dir, "offsets")
+    started = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    if not started and latest_version(spark, table_dir):
+        raise ValueError(f"{table_dir} already has versions from another checkpoint; use that one or a new table folder")
+
+
 def _start(writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -172,7 +181,7 @@ def start_ingest(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch's sightings to ``output_dir`` as tab-separated lines."""
-    lines = clean_sightings(occurrences).select(format_sighting_line(LINEAGE_RANKS).alias(LINE))
+    lines = reject_separators(clean_sightings(occurrences), LINEAGE_RANKS).select(format_sighting_line(LINEAGE_RANKS).alias(LINE))
     return _start(lines.writeStream.format("text").outputMode("append").option("path", output_dir),
                   checkpoint_dir, trigger)
 
@@ -184,6 +193,7 @@ def start_species_counts(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep per-lineage sighting counts in state; publish the whole table after each batch."""
+    _check_table(occurrences.sparkSession, table_dir, checkpoint_dir)
     counts = species_counts(clean_sightings(occurrences))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_publisher(table_dir))
     return _start(writer, checkpoint_dir, trigger)
@@ -197,7 +207,8 @@ def start_closest_relative(
     pool: str = "congeneric",
 ) -> StreamingQuery:
     """Keep per-lineage counts of the sightings lines; republish all relatives after each batch."""
-    counts = species_counts(parse_sighting_lines(lines))
+    _check_table(lines.sparkSession, table_dir, checkpoint_dir)
+    counts = count_sighting_lines(lines)
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         _publisher(table_dir, lambda batch: closest_relatives(batch, pool=pool))
     )
@@ -223,6 +234,7 @@ def start_level_counts(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the level counts of a relatives listing current; publish them after each batch."""
+    _check_table(listing.sparkSession, table_dir, checkpoint_dir)
     counts = level_counts(listing_levels(listing))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_publisher(table_dir))
     return _start(writer, checkpoint_dir, trigger)
@@ -249,7 +261,7 @@ def stream_ingest_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     output = os.path.join(work, "sightings")
     _await(start_ingest(_occurrence_stream(spark, data_dir), output, os.path.join(work, "checkpoint")))
     lines = spark.read.text(output).withColumnRenamed("value", LINE)
-    return parse_sighting_lines(lines)
+    return parse_sighting_lines(lines, empty_species=True)
 
 
 def stream_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:

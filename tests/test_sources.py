@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cladewise.session import checkpoint_root, fresh_work_dir
-from cladewise.sources import read_lines, reject_line_breaks, s3_path, s3_public_bucket_conf, write_lines
+from cladewise.sources import read_lines, reject_separators, s3_path, s3_public_bucket_conf, write_lines
 
 
 def test_anonymous_bucket_settings_name_only_that_bucket():
@@ -33,7 +33,7 @@ def test_text_round_trip_keeps_lines_verbatim(spark, scratch_dir):
 
 def test_line_breaks_inside_values_stop_the_write(spark, scratch_dir):
     # A made-up value holding a line break.
-    df = reject_line_breaks(spark.createDataFrame([("two\nlines",)], "line string"))
+    df = reject_separators(spark.createDataFrame([("two\nlines",)], "line string"), ["line"])
     with pytest.raises(Exception, match="line break"):
         write_lines(df, os.path.join(scratch_dir, "broken"))
 

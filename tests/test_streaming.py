@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 import pyarrow.parquet as pq
 
 from cladewise.operators.counts import species_counts
@@ -94,11 +96,28 @@ def test_nothing_published_yet_reads_empty(spark, scratch_dir):
     assert empty.count() == 0 and empty.columns == ["level", "n_species"]
 
 
-def test_newest_version_by_partition_discovery(spark, scratch_dir):
-    from cladewise.streaming.jobs import _latest_version_by_discovery, publish_version
-
+def test_only_finished_versions_are_served(spark, scratch_dir):
     table = os.path.join(scratch_dir, "published")
+    assert streaming.latest_version(spark, table) is None
     for batch in (0, 3, 12):
-        publish_version(spark.createDataFrame([(batch,)], "n long"), table, batch)
-    assert _latest_version_by_discovery(spark, table) == os.path.join(table, "version=000000000012")
-    assert _latest_version_by_discovery(spark, os.path.join(scratch_dir, "missing")) is None
+        streaming.publish_version(spark.createDataFrame([(batch,)], "n long"), table, batch)
+    os.makedirs(os.path.join(table, "version=000000000099"))
+    assert streaming.latest_version(spark, table) == os.path.join(table, "version=000000000012")
+
+
+def test_a_running_job_keeps_only_the_last_versions(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "published")
+    write = streaming._publisher(table, keep_versions=2)
+    for batch in (0, 1, 1, 2, 3):
+        write(spark.createDataFrame([(batch,)], "n long"), batch)
+    assert sorted(os.listdir(table)) == ["version=000000000002", "version=000000000003"]
+
+
+def test_a_new_checkpoint_on_a_published_table_is_refused(spark, scratch_dir):
+    source, table = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "table")
+    spark.createDataFrame([("a\t\t\t0",)], "line string").write.parquet(source)
+    lines = streaming.line_stream(spark, source, "parquet")
+    streaming.start_level_counts(lines, table, os.path.join(scratch_dir, "first")).awaitTermination()
+    streaming.start_level_counts(lines, table, os.path.join(scratch_dir, "first")).awaitTermination()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        streaming.start_level_counts(lines, table, os.path.join(scratch_dir, "second"))
