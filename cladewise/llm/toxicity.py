@@ -16,8 +16,10 @@ from cladewise.llm.words import whole_text
 
 #: Most letters that a subsequence of three letters may stretch over, and the weight of each.
 SPAN, DECAY = 6, 0.6
-#: Similarity to a landmark below which a word says nothing about it.
-FLOOR = 0.55
+#: Similarity to a landmark below which a word says nothing about it, and that from which it counts in full.
+FLOOR, FULL = 0.55, 0.8
+#: Texts whose new words are looked at together.
+TEXTS = 64
 #: Least log-likelihood, toxic texts times log of the excess there, that makes a word a landmark.
 EVIDENCE = 12.0
 #: Words whose similarities a process remembers.
@@ -32,6 +34,8 @@ def plain_word(word: str) -> str:
     """The letters of a word without accents, signs between them or lookalikes of letters."""
     if not word.isascii():
         word = unicodedata.normalize("NFKD", word)
+    if word.isalpha():
+        return word
     if any(c.isalpha() for c in word):
         word = word.rstrip(".,;:!?").translate(LOOKALIKES)
     return "".join(filter(str.isalpha, word))
@@ -105,8 +109,6 @@ class Landmarks:
 
     def learn(self, words: list[str]) -> None:
         """Remember the similarities of new words, or None where all are below `FLOOR`."""
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
         self.known.update(dict.fromkeys(words))
         plain = [plain_word(w) for w in words]
         for start in range(0, len(words), 4096):
@@ -114,19 +116,22 @@ class Landmarks:
             near = self.close(part)
             for i in range(0, len(near), 256):
                 some = near[i : i + 256]
-                values = np.maximum(0, (self.similarities([part[j] for j in some]) - FLOOR) / (1 - FLOOR))
+                values = np.clip((self.similarities([part[j] for j in some]) - FLOOR) / (FULL - FLOOR), 0, 1)
                 for j in np.flatnonzero(values.any(axis=1)):
                     self.known[words[start + some[j]]] = values[j].copy()
 
     def features(self, texts: list[str]) -> np.ndarray:
         """For each text, the largest similarity of any of its words to each landmark."""
         out = np.zeros((len(texts), len(self.words)), np.float32)
-        for row, text in zip(out, texts, strict=True):
-            words = text_words(text)
-            if new := [w for w in words if w not in self.known]:
+        for start in range(0, len(texts), TEXTS):
+            found = [text_words(text) for text in texts[start : start + TEXTS]]
+            if len(self.known) > CACHE_WORDS:
+                self.known.clear()
+            if new := [w for w in set().union(*found) if w not in self.known]:
                 self.learn(new)
-            for vector in filter(lambda v: v is not None, map(self.known.get, words)):
-                np.maximum(row, vector, out=row)
+            for row, words in zip(out[start:], found, strict=False):
+                for vector in filter(lambda v: v is not None, map(self.known.get, words)):
+                    np.maximum(row, vector, out=row)
         return out
 
 
