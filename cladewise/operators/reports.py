@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cladewise.functions.lines import (
@@ -209,3 +209,35 @@ def kingdom_resolution_summary(
         F.count_if(~resolved).alias("unresolved_all"),
     )
     return coded.join(everyone, on=root, how="inner")
+
+
+def relative_changes(earlier: DataFrame, relatives: DataFrame, leaf: str = LINEAGE_RANKS[-1]) -> DataFrame:
+    """How the answers of an earlier listing differ from a new relatives table.
+
+    ``earlier`` has the columns of
+    :func:`~cladewise.operators.parse.parse_relative_lines`. One row per
+    distinct answer of either side, with its largest count on each side and
+    ``change``: ``same``, ``new_species`` or ``new_answer`` for answers that
+    are only new, ``gone_species`` or ``old_answer`` for those only earlier.
+    The sides are stacked and grouped, not joined, so unresolved answers with
+    their nulls need no special care.
+    """
+    answer = [leaf, "relative", "level", "taxon"]
+    count, none = F.col("relative_sightings"), F.lit(None).cast("bigint")
+    stacked = earlier.select(*answer, count.alias("sightings_before"), none.alias("sightings_now")).unionByName(
+        relatives.select(*answer, none.alias("sightings_before"), count.alias("sightings_now"))
+    )
+    answers = stacked.groupBy(*answer).agg(
+        F.max("sightings_before").alias("sightings_before"), F.max("sightings_now").alias("sightings_now")
+    )
+    before, now = F.col("sightings_before"), F.col("sightings_now")
+    same_name = Window.partitionBy(leaf)
+    return answers.select(
+        *answer,
+        before,
+        now,
+        F.when(before.isNotNull() & now.isNotNull(), "same")
+        .when(now.isNotNull(), F.when(F.max(before).over(same_name).isNull(), "new_species").otherwise("new_answer"))
+        .otherwise(F.when(F.max(now).over(same_name).isNull(), "gone_species").otherwise("old_answer"))
+        .alias("change"),
+    )
