@@ -16,7 +16,7 @@ from cladewise.llm.words import whole_text
 from cladewise.session import fresh_work_dir
 
 #: Bytes of a passage that the trigger of a phrase is chosen from.
-REACH = 256
+REACH = 192
 #: Bytes that the rolling hash covers.
 GRAM = 8
 #: Rows of results after which a task hands them on.
