@@ -41,7 +41,7 @@ from cladewise.operators.relatives import (
 from cladewise.operators.reports import (
     level_count_lines,
     level_counts,
-    level_counts_by_kingdom,
+    lineage_level_counts,
     no_relatives,
     pool_differences,
     relative_lines,
@@ -65,7 +65,7 @@ __all__ = [
     "homonyms",
     "level_count_lines",
     "level_counts",
-    "level_counts_by_kingdom",
+    "lineage_level_counts",
     "malformed_relative_lines",
     "malformed_sighting_lines",
     "monotypic_genera",

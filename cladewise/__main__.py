@@ -6,12 +6,12 @@ Jobs::
     relatives  SIGHTINGS RELATIVES_OUT [--malformed-out DIR] [--pool congeneric|all] [--up-to RANK]
                [--format text|parquet] [--on-malformed drop|fail] [--counts-out DIR]
                [--skew adaptive|salt]
-    reports    LISTING LEVELS_OUT NO_RELATIVES_OUT [--format text|parquet]
+    reports    LISTING LEVELS_OUT NO_RELATIVES_OUT [--malformed-out DIR] [--format text|parquet]
     pipeline   OCCURRENCES RELATIVES_OUT LEVELS_OUT NO_RELATIVES_OUT [--pool congeneric|all]
                [--counts-out DIR] [--skew adaptive|salt]
     stream-ingest     SOURCE_DIR OUTPUT_DIR CHECKPOINT_DIR
     stream-counts     SOURCE_DIR TABLE_DIR CHECKPOINT_DIR
-    stream-relatives  SOURCE_DIR TABLE_DIR CHECKPOINT_DIR
+    stream-relatives  SOURCE_DIR TABLE_DIR CHECKPOINT_DIR [--malformed-out DIR]
     stream-reports    SOURCE_DIR TABLE_DIR CHECKPOINT_DIR
 
 Streaming jobs process the files present and stop (the default) or keep
@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("listing")
     s.add_argument("levels_out")
     s.add_argument("no_relatives_out")
+    s.add_argument("--malformed-out")
     s.add_argument("--format", default="text", choices=["text", "parquet"])
 
     s = sub.add_parser("pipeline", help="occurrences to listing and reports")
@@ -83,6 +84,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--format", default=None, help="input format (default: parquet or text)")
         s.add_argument("--max-files-per-trigger", type=int, default=None)
         s.add_argument("--every", default=None, help='keep running, one batch per interval ("1 minute")')
+        if name == "stream-relatives":
+            s.add_argument("--malformed-out", help="folder for the lines that cannot be read, with reasons")
     return p
 
 
@@ -97,19 +100,23 @@ def main(argv: list[str] | None = None) -> int:
                                   on_malformed=args.on_malformed, counts_out=args.counts_out,
                                   skew=args.skew)
     elif args.job == "reports":
-        jobs.reports_job(spark, args.listing, args.levels_out, args.no_relatives_out, fmt=args.format)
+        jobs.reports_job(spark, args.listing, args.levels_out, args.no_relatives_out, fmt=args.format,
+                         malformed_out=args.malformed_out)
     elif args.job == "pipeline":
         jobs.pipeline_job(spark, args.occurrences, args.relatives_out, args.levels_out,
                           args.no_relatives_out, pool=args.pool, counts_out=args.counts_out,
                           skew=args.skew)
     else:
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-        query = _start_stream(spark, args, trigger)
-        query.awaitTermination()
+        spark.streams.resetTerminated()
+        running = _start_streams(spark, args, trigger)
+        spark.streams.awaitAnyTermination()  # a failure of either stream ends the job
+        for query in running:
+            query.awaitTermination()
     return 0
 
 
-def _start_stream(spark, args, trigger):
+def _start_streams(spark, args, trigger):
     if args.job in ("stream-ingest", "stream-counts"):
         fmt = args.format or "parquet"
         reader = spark.read.format(fmt)
@@ -119,11 +126,15 @@ def _start_stream(spark, args, trigger):
         source = streaming.file_stream(spark, args.source_dir, schema, fmt, args.pattern,
                                        args.max_files_per_trigger)
         start = streaming.start_ingest if args.job == "stream-ingest" else streaming.start_species_counts
-        return start(source, args.output, args.checkpoint, trigger)
+        return [start(source, args.output, args.checkpoint, trigger)]
     lines = streaming.line_stream(spark, args.source_dir, args.format or "text", args.pattern,
                                   args.max_files_per_trigger)
-    start = streaming.start_closest_relative if args.job == "stream-relatives" else streaming.start_level_counts
-    return start(lines, args.output, args.checkpoint, trigger)
+    if args.job == "stream-reports":
+        return [streaming.start_level_counts(lines, args.output, args.checkpoint, trigger)]
+    running = [streaming.start_closest_relative(lines, args.output, args.checkpoint, trigger)]
+    if args.malformed_out:
+        running.append(streaming.start_quarantine(lines, args.malformed_out, f"{args.checkpoint.rstrip('/')}-malformed", trigger))
+    return running
 
 
 if __name__ == "__main__":

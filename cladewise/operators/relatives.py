@@ -50,7 +50,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cladewise.functions.lineage import all_present, level_name, prefix_keys, taxon_at
+from cladewise.functions.lineage import level_name, prefix_keys, taxon_at
 from cladewise.operators.skew import DEFAULT_MAX_SHARE, skew_join
 from cladewise.schema import LINEAGE_RANKS, split_ranks
 
@@ -74,7 +74,7 @@ def top_candidates(
     """
     parents, leaf = split_ranks(ranks)
     _check_pool(pool)
-    return _top_names(_pool_rows(_genus_top(counts, parents, leaf), pool), parents, leaf, min_depth)
+    return _top_names(_pool_rows(_genus_top(counts, parents, leaf), (pool,)), parents, leaf, min_depth).drop("_pool")
 
 
 def closest_relatives(
@@ -89,7 +89,8 @@ def closest_relatives(
     """Each lineage's most-sighted relative at the nearest shared rank.
 
     ``counts`` has one row per distinct lineage: the rank columns and
-    ``sightings``. ``up_to`` names the highest rank searched (default: the
+    ``sightings``, which may be zero; a missing name or count stops the job.
+    ``up_to`` names the highest rank searched (default: the
     root), which gives the answer after the genus step alone, after the
     family step, and so on. One row per lineage: the rank columns,
     ``relative``, ``level`` (rank name of the deepest shared taxon),
@@ -106,6 +107,39 @@ def closest_relatives(
     return out if keep_sightings else out.drop("sightings")
 
 
+def lone_relatives(
+    counts: DataFrame,
+    ranks: Sequence[str] = LINEAGE_RANKS,
+    pools: Sequence[str] = ("congeneric",),
+) -> DataFrame:
+    """The answers of the lineages alone in their genus path, under each of the ``pools``.
+
+    All other lineages find their relative at genus, whatever the pool. So
+    reports on levels, unresolved lineages and differences between the pools
+    need only this climb. One row per such lineage: the rank columns,
+    ``sightings``, and for each pool a struct of ``relative``, ``level`` and
+    ``relative_sightings`` under the pool's name (nulls and ``0`` when unresolved).
+    """
+    parents, leaf = split_ranks(ranks)
+    for pool in pools:
+        _check_pool(pool)
+    genus_top = _genus_top(checked_counts(counts, ranks), parents, leaf)
+    candidates = _climb(genus_top, parents, leaf, pools, 1)
+    best = candidates.groupBy(*ranks, "sightings").agg(*[F.max(pool).alias(pool) for pool in pools])
+    return best.select(
+        *ranks,
+        "sightings",
+        *[
+            F.struct(
+                F.col(pool)["name"].alias("relative"),
+                level_name(parents, F.col(pool)["depth"]).alias("level"),
+                F.coalesce(F.col(pool)["sightings"], F.lit(0)).cast("bigint").alias("relative_sightings"),
+            ).alias(pool)
+            for pool in pools
+        ],
+    )
+
+
 def relatives_by_step(
     counts: DataFrame,
     ranks: Sequence[str] = LINEAGE_RANKS,
@@ -150,6 +184,18 @@ def _min_depth(parents: Sequence[str], up_to: str | None) -> int:
     return list(parents).index(up_to) + 1
 
 
+def checked_counts(counts: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS) -> DataFrame:
+    """The counts, stopping the job at a lineage with a missing name or without a count of zero or more.
+
+    The checks leave no nullable rank and use the count. So a join adds no
+    null tests to one branch of a plan only, and no branch drops the count:
+    Spark runs the scan and shuffle of the raw sightings once and reuses them.
+    """
+    fault = F.raise_error(F.lit("a lineage needs a name at every rank and a count of zero or more"))
+    named = counts.select(*[F.coalesce(F.col(r), fault.cast("string"), F.lit("")).alias(r) for r in ranks], "sightings")
+    return named.filter(F.when(F.col("sightings") >= 0, F.lit(True)).otherwise(fault.cast("boolean")))
+
+
 def _genus_top(counts: DataFrame, parents: Sequence[str], leaf: str) -> DataFrame:
     """The top two lineages of every genus path, with ``_pos`` (1, 2) and ``_size``.
 
@@ -165,9 +211,10 @@ def _genus_top(counts: DataFrame, parents: Sequence[str], leaf: str) -> DataFram
     )
 
 
-def _pool_rows(genus_top: DataFrame, pool: str) -> DataFrame:
-    """The rows of :func:`_genus_top` that may be chosen as relatives."""
-    return genus_top.filter(F.col("_size") == 2) if pool == "congeneric" else genus_top
+def _pool_rows(genus_top: DataFrame, pools: Sequence[str]) -> DataFrame:
+    """The rows of :func:`_genus_top` that may be chosen as relatives, once for each of the ``pools``."""
+    per_pool = genus_top.withColumn("_pool", F.explode(F.array(*[F.lit(pool) for pool in pools])))
+    return per_pool.filter((F.col("_pool") == "all") | (F.col("_size") == 2))
 
 
 def _top_names(
@@ -177,15 +224,16 @@ def _top_names(
     min_depth: int,
     max_depth: int | None = None,
 ) -> DataFrame:
-    """Roll the genus-path top two up to every taxon at depths ``min_depth`` to ``max_depth``."""
+    """Roll each pool's genus-path top two up to every taxon at depths ``min_depth`` to ``max_depth``."""
     per_name = (
-        genus_top.select(F.inline(prefix_keys(parents, min_depth, max_depth)), leaf, "sightings")
-        .groupBy("depth", "prefix", leaf)
+        genus_top.select("_pool", F.inline(prefix_keys(parents, min_depth, max_depth)), leaf, "sightings")
+        .groupBy("_pool", "depth", "prefix", leaf)
         .agg(F.max("sightings").alias("sightings"))
     )
-    rank_in_taxon = Window.partitionBy("depth", "prefix").orderBy(F.col("sightings").desc(), F.col(leaf).asc())
+    rank_in_taxon = Window.partitionBy("_pool", "depth", "prefix").orderBy(F.col("sightings").desc(), F.col(leaf).asc())
     return (
         per_name.select(
+            "_pool",
             F.col("depth").cast("int").alias("depth"),
             "prefix",
             F.row_number().over(rank_in_taxon).alias("position"),
@@ -196,13 +244,15 @@ def _top_names(
     )
 
 
-def _pair(leaf: str) -> Column:
-    return F.struct(F.col(leaf).alias("name"), F.col("sightings").alias("sightings"))
+def _best_two(leaf: str, first: Column, second: Column) -> Column:
+    """Of a group, the names where ``first`` and ``second`` hold, with their counts."""
+    pair = F.struct(F.col(leaf).alias("name"), F.col("sightings").alias("sightings"))
+    return F.struct(F.max(F.when(first, pair)).alias("first"), F.max(F.when(second, pair)).alias("second"))
 
 
-def _other_than(leaf: str) -> Column:
-    """The first of a ``(_first, _second)`` pair unless it is the lineage's own name."""
-    return F.when(F.col("_first.name") != F.col(leaf), F.col("_first")).otherwise(F.col("_second"))
+def _other_than(leaf: str, two: str) -> Column:
+    """The first of the best two unless it is the lineage's own name."""
+    return F.when(F.col(two)["first"]["name"] != F.col(leaf), F.col(two)["first"]).otherwise(F.col(two)["second"])
 
 
 def _candidate(depth: Column, chosen: Column) -> Column:
@@ -217,6 +267,30 @@ def _candidate(depth: Column, chosen: Column) -> Column:
     )
 
 
+def _climb(
+    genus_top: DataFrame,
+    parents: Sequence[str],
+    leaf: str,
+    pools: Sequence[str],
+    min_depth: int,
+    skew: str = "adaptive",
+    max_share: float = DEFAULT_MAX_SHARE,
+) -> DataFrame:
+    """The candidates above genus of every lineage alone in its genus path.
+
+    One row per such lineage and ancestor taxon, with a candidate struct for
+    each pool under its name. All pools share one roll-up and one join.
+    """
+    ranks, highest = [*parents, leaf], len(parents) - 1
+    names = _top_names(_pool_rows(genus_top, pools), parents, leaf, min_depth, highest)
+    at = lambda pool, position: (F.col("_pool") == pool) & (F.col("position") == position)
+    taxa = names.groupBy("depth", "prefix").agg(*[_best_two(leaf, at(pool, 1), at(pool, 2)).alias(pool) for pool in pools])
+    alone = genus_top.filter(F.col("_size") == 1)
+    keys = alone.select(*ranks, "sightings", F.inline(prefix_keys(parents, min_depth, highest)))
+    joined = skew_join(keys, taxa, ["depth", "prefix"], "left", skew, max_share)
+    return joined.select(*ranks, "sightings", *[_candidate(F.col("depth"), _other_than(leaf, pool)).alias(pool) for pool in pools])
+
+
 def _lineage_answers(
     counts: DataFrame,
     parents: Sequence[str],
@@ -237,11 +311,7 @@ def _lineage_answers(
     """
     ranks = [*parents, leaf]
     genus_depth = len(parents)
-    # A lineage has no null rank and a count, which may be zero. The filter keeps all of them, but every branch below starts from this same subtree: the join
-    # on the genus path would otherwise add inferred null tests to one branch
-    # only, and a pruned count to another, and Spark could no longer run the
-    # scan and shuffle of the raw sightings once and reuse that exchange.
-    counts = counts.filter(all_present(ranks) & (F.col("sightings") >= 0))
+    counts = checked_counts(counts, ranks)
     genus_top = _genus_top(counts, parents, leaf)
 
     def finish(df: DataFrame, cand: Column) -> DataFrame:
@@ -252,30 +322,22 @@ def _lineage_answers(
 
     # Lineages of genus paths with two or more lineages: answered inside the genus.
     genus_pairs = genus_top.filter(F.col("_size") == 2).groupBy(*parents).agg(
-        F.max(F.when(F.col("_pos") == 1, _pair(leaf))).alias("_first"),
-        F.max(F.when(F.col("_pos") == 2, _pair(leaf))).alias("_second"),
+        _best_two(leaf, F.col("_pos") == 1, F.col("_pos") == 2).alias("_two")
     )
     members = skew_join(counts, genus_pairs, parents, "inner", skew, max_share)
-    in_genus = finish(members, _candidate(F.lit(genus_depth), _other_than(leaf)))
+    in_genus = finish(members, _candidate(F.lit(genus_depth), _other_than(leaf, "_two")))
 
     # Lineages alone in their genus path climb to the higher taxa.
-    alone = genus_top.filter(F.col("_size") == 1).select(*ranks, "sightings")
     if min_depth >= genus_depth:
+        alone = genus_top.filter(F.col("_size") == 1).select(*ranks, "sightings")
         climbed = finish(alone, F.lit(None).cast(_CANDIDATE_TYPE))
         return in_genus.unionByName(climbed)
-    names = _top_names(_pool_rows(genus_top, pool), parents, leaf, min_depth, genus_depth - 1)
-    taxa = names.groupBy("depth", "prefix").agg(
-        F.max(F.when(F.col("position") == 1, _pair(leaf))).alias("_first"),
-        F.max(F.when(F.col("position") == 2, _pair(leaf))).alias("_second"),
-    )
-    keys = alone.select(*ranks, "sightings", F.inline(prefix_keys(parents, min_depth, genus_depth - 1)))
-    cand = _candidate(F.col("depth"), _other_than(leaf))
-    joined = skew_join(keys, taxa, ["depth", "prefix"], "left", skew, max_share)
-    joined = joined.select(*ranks, "sightings", cand.alias("_cand"))
+    joined = _climb(genus_top, parents, leaf, (pool,), min_depth, skew, max_share)
+    cand = F.col(pool)
     if steps is None:
-        aggs = [F.max("_cand").alias("_best")]
+        aggs = [F.max(cand).alias("_best")]
     else:
-        aggs = [F.max(F.when(F.col("_cand.depth") >= d, F.col("_cand"))).alias(f"_s{d}") for d in steps]
+        aggs = [F.max(F.when(cand["depth"] >= d, cand)).alias(f"_s{d}") for d in steps]
     climbed = joined.groupBy(*ranks, "sightings").agg(*aggs)
     return in_genus.unionByName(climbed)
 

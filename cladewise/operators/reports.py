@@ -22,8 +22,8 @@ from cladewise.functions.lines import (
     label_level,
 )
 from cladewise.operators.parse import well_formed_relative_fields
-from cladewise.operators.relatives import closest_relatives
-from cladewise.schema import LINEAGE_RANKS, UNRESOLVED_LEVEL, split_ranks
+from cladewise.operators.relatives import POOLS, checked_counts, closest_relatives, lone_relatives
+from cladewise.schema import LINEAGE_RANKS, UNRESOLVED_LEVEL
 from cladewise.sources.text import LINE
 
 
@@ -41,13 +41,24 @@ def level_counts(relatives: DataFrame) -> DataFrame:
     )
 
 
-def level_counts_by_kingdom(relatives: DataFrame, root: str = LINEAGE_RANKS[0]) -> DataFrame:
-    """:func:`level_counts` split by the root rank (kingdom)."""
-    return (
-        relatives.select(root, F.coalesce(F.col("level"), F.lit(UNRESOLVED_LEVEL)).alias("level"))
-        .groupBy(root, "level")
-        .agg(F.count(F.lit(1)).alias("n_species"))
-    )
+def lineage_level_counts(
+    counts: DataFrame,
+    ranks: Sequence[str] = LINEAGE_RANKS,
+    pool: str = "congeneric",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`level_counts` of the closest relatives, straight from the sighting counts.
+
+    Every lineage first counts under genus. Those alone in their genus path,
+    the only ones that climb, then move to the level where their climb ended.
+    ``by`` names ranks to split the result by.
+    """
+    genus = F.lit(ranks[-2]).alias("level")
+    ended = F.coalesce(F.col(pool)["level"], F.lit(UNRESOLVED_LEVEL)).alias("level")
+    everyone = checked_counts(counts, ranks).select(*by, genus, F.lit(1).alias("n"))
+    moves = F.array(F.struct(genus, F.lit(-1).alias("n")), F.struct(ended, F.lit(1).alias("n")))
+    moved = lone_relatives(counts, ranks, (pool,)).select(*by, F.inline(moves))
+    return everyone.unionAll(moved).groupBy(*by, "level").agg(F.sum("n").alias("n_species")).filter("n_species > 0")
 
 
 def level_count_lines(level_counts_df: DataFrame) -> DataFrame:
@@ -84,13 +95,9 @@ def relative_lines(relatives: DataFrame, leaf: str = LINEAGE_RANKS[-1]) -> DataF
     )
 
 
-def unresolved_lineages(relatives: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS) -> DataFrame:
-    """Lineages without a relative, with their own sighting counts.
-
-    ``relatives`` must carry the lineage's own ``sightings`` (see
-    ``closest_relatives(..., keep_sightings=True)``).
-    """
-    return relatives.filter(F.col("level").isNull()).select(*ranks, "sightings")
+def unresolved_lineages(counts: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS, pool: str = "congeneric") -> DataFrame:
+    """Lineages that find no relative at any rank, with their own sighting counts."""
+    return lone_relatives(counts, ranks, (pool,)).filter(F.col(pool)["level"].isNull()).select(*ranks, "sightings")
 
 
 def relative_popularity(relatives: DataFrame, genus_level: str = LINEAGE_RANKS[-2]) -> DataFrame:
@@ -105,35 +112,18 @@ def relative_popularity(relatives: DataFrame, genus_level: str = LINEAGE_RANKS[-
     )
 
 
-def pool_differences(
-    congeneric: DataFrame,
-    all_pool: DataFrame,
-    ranks: Sequence[str] = LINEAGE_RANKS,
-) -> DataFrame:
+def pool_differences(counts: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS) -> DataFrame:
     """Lineages whose answer differs between the two pools, both answers side by side.
 
     Two answers differ when relative, level or count differ, nulls comparing
-    equal to nulls. Both inputs hold one row per lineage, so the join on the
-    lineage pairs each lineage with itself once and has no hot key.
+    equal to nulls. The pools always agree at genus, so only the lineages
+    alone in their genus path are looked at, once for both pools.
     """
-    split_ranks(ranks)
-    cols = ("relative", "level", "relative_sightings")
-    a = congeneric.select(*ranks, *[F.col(c).alias(f"{c}_congeneric") for c in cols])
-    b = all_pool.select(*ranks, *[F.col(c).alias(f"{c}_all") for c in cols])
-    same = None
-    for c in cols:
-        eq = F.col(f"{c}_congeneric").eqNullSafe(F.col(f"{c}_all"))
-        same = eq if same is None else same & eq
-    joined = a.join(b, on=list(ranks), how="inner")
-    return joined.filter(~same).select(
-        *ranks,
-        "relative_congeneric",
-        "level_congeneric",
-        "relative_sightings_congeneric",
-        "relative_all",
-        "level_all",
-        "relative_sightings_all",
-    )
+    differ = ~F.col("congeneric").eqNullSafe(F.col("all"))
+    answers = [
+        F.col(pool)[name].alias(f"{name}_{pool}") for pool in POOLS for name in ("relative", "level", "relative_sightings")
+    ]
+    return lone_relatives(counts, ranks, POOLS).filter(differ).select(*ranks, *answers)
 
 
 def relative_stability(
@@ -189,26 +179,29 @@ def kingdom_resolution_summary(
 
     ``at_genus``, ``above_genus`` and ``unresolved`` count lineages under the
     default rule; ``above_genus_all`` and ``unresolved_all`` under the
-    all-lineages rule (the two rules always agree at genus). Both answers
-    come from the same counts, and each is reduced to one row per kingdom
-    before the two are joined.
+    all-lineages rule (the two rules always agree at genus). Only lineages
+    alone in their genus path climb, once for both rules.
     """
-    ranks = list(ranks)
-    root, genus_level = ranks[0], ranks[-2]
-    resolved = F.col("level").isNotNull()
-    above = resolved & (F.col("level") != genus_level)
-    coded = closest_relatives(counts, ranks, keep_sightings=True).groupBy(root).agg(
-        F.count(F.lit(1)).alias("lineages"),
-        F.sum("sightings").alias("sightings"),
-        F.count_if(F.col("level") == genus_level).alias("at_genus"),
-        F.count_if(above).alias("above_genus"),
-        F.count_if(~resolved).alias("unresolved"),
+    root = ranks[0]
+    total = checked_counts(counts, ranks).groupBy(root).agg(F.count(F.lit(1)).alias("lineages"), F.sum("sightings").alias("sightings"))
+    found = {pool: F.col(pool)["level"].isNotNull() for pool in POOLS}
+    climbed = lone_relatives(counts, ranks, POOLS).groupBy(root).agg(
+        F.count(F.lit(1)).alias("alone"),
+        F.count_if(found["congeneric"]).alias("above_genus"),
+        F.count_if(~found["congeneric"]).alias("unresolved"),
+        F.count_if(found["all"]).alias("above_genus_all"),
+        F.count_if(~found["all"]).alias("unresolved_all"),
     )
-    everyone = closest_relatives(counts, ranks, pool="all").groupBy(root).agg(
-        F.count_if(above).alias("above_genus_all"),
-        F.count_if(~resolved).alias("unresolved_all"),
+    return total.join(climbed, root, "left").fillna(0).select(
+        root,
+        "lineages",
+        "sightings",
+        (F.col("lineages") - F.col("alone")).alias("at_genus"),
+        "above_genus",
+        "unresolved",
+        "above_genus_all",
+        "unresolved_all",
     )
-    return coded.join(everyone, on=root, how="inner")
 
 
 def relative_changes(earlier: DataFrame, relatives: DataFrame, leaf: str = LINEAGE_RANKS[-1]) -> DataFrame:

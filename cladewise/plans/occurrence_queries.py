@@ -127,14 +127,14 @@ CLOSEST_RELATIVE_ALL_FROM_OCCURRENCES_SQL = sql.relatives_columns_sql(
 
 def occurrences_to_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three steps end to end: lineages per rank that supplied their closest relative."""
-    return reports.level_counts(closest_relative_from_occurrences(spark, data_dir))
+    return reports.lineage_level_counts(_counts(spark, data_dir))
 
 
 OCCURRENCES_TO_LEVEL_COUNTS_SQL = sql.level_counts_sql(_RELATIVES)
 
 
 def approx_distinct_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct complete lineages per kingdom (HyperLogLog++, 1% standard error)."""
+    """Estimated distinct complete lineages per kingdom (HyperLogLog, 0.8% standard error)."""
     return sketches.approx_distinct_lineages(_sightings(spark, data_dir))
 
 

@@ -175,10 +175,7 @@ SELECT * FROM ranked WHERE position <= 2
 
 def pool_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lineages whose answer differs between the multi-species-genera pool and the all-lineages pool."""
-    counts = _counts(spark, data_dir)
-    return reports.pool_differences(
-        relatives.closest_relatives(counts), relatives.closest_relatives(counts, pool="all")
-    )
+    return reports.pool_differences(_counts(spark, data_dir))
 
 
 POOL_DIFFERENCES_SQL = f"""
@@ -197,7 +194,7 @@ WHERE a.relative IS DISTINCT FROM b.relative OR a.level IS DISTINCT FROM b.level
 
 def level_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lineages per resolving rank with every lineage eligible as a relative."""
-    return reports.level_counts(closest_relative_all(spark, data_dir))
+    return reports.lineage_level_counts(_counts(spark, data_dir), pool="all")
 
 
 LEVEL_COUNTS_ALL_SQL = sql.level_counts_sql(_RELATIVES_ALL)
@@ -205,9 +202,7 @@ LEVEL_COUNTS_ALL_SQL = sql.level_counts_sql(_RELATIVES_ALL)
 
 def unresolved_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lineages with no relative at any rank, with their own sighting counts."""
-    return reports.unresolved_lineages(
-        relatives.closest_relatives(_counts(spark, data_dir), keep_sightings=True)
-    )
+    return reports.unresolved_lineages(_counts(spark, data_dir))
 
 
 UNRESOLVED_LINEAGES_SQL = f"SELECT {sql.RANKS_SQL}, sightings FROM ({_RELATIVES}) AS r WHERE level IS NULL"
@@ -249,7 +244,7 @@ FROM ({_RELATIVES}) AS r WHERE relative IS NOT NULL GROUP BY relative
 
 def level_counts_by_kingdom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level report split by kingdom."""
-    return reports.level_counts_by_kingdom(closest_relative(spark, data_dir))
+    return reports.lineage_level_counts(_counts(spark, data_dir), by=["kingdom"])
 
 
 LEVEL_COUNTS_BY_KINGDOM_SQL = f"""
