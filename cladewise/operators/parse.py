@@ -25,6 +25,8 @@ from cladewise.schema import LINEAGE_RANKS
 from cladewise.sources.text import LINE
 
 _FIELDS = "_fields"
+#: Rows that a counted line is repeated to at once.
+REPEAT_BLOCK = 10_000
 
 
 def parse_sighting_lines(
@@ -74,16 +76,35 @@ def count_sighting_lines(lines: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS)
     Equal lines are equal lineages, so whole lines are grouped first and only the distinct ones are
     split. The result equals counting the rows of :func:`parse_sighting_lines`. No rank is null.
     """
+    return split_counted_lines(count_lines(lines), ranks)
+
+
+def count_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line, valid or not, with the number of times it occurs as ``sightings``."""
+    return lines.groupBy(LINE).agg(F.count(F.lit(1)).alias("sightings"))
+
+
+def split_counted_lines(counted: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS) -> DataFrame:
+    """The valid lines of :func:`count_lines` as sightings per lineage."""
     tabs = F.length(LINE) - F.length(F.replace(F.col(LINE), F.lit(TAB), F.lit("")))
-    valid = lines.filter((tabs == len(ranks) - 1) & ~F.endswith(F.col(LINE), F.lit(TAB)))
     fields = split_fields(LINE)
-    return (
-        valid.groupBy(LINE)
-        .agg(F.count(F.lit(1)).alias("sightings"))
-        .select(*[F.coalesce(field(fields, i), F.lit("")).alias(r) for i, r in enumerate(ranks)], "sightings")
+    return counted.filter((tabs == len(ranks) - 1) & ~F.endswith(F.col(LINE), F.lit(TAB))).select(
+        *[F.coalesce(field(fields, i), F.lit("")).alias(r) for i, r in enumerate(ranks)], "sightings"
     )
 
 
+def malformed_counted_lines(counted: DataFrame, n_ranks: int = len(LINEAGE_RANKS)) -> DataFrame:
+    """:func:`malformed_sighting_lines` from :func:`count_lines`, a row for every time a line occurs.
+
+    A line is repeated in blocks that are spread over the tasks, so one that occurs very often
+    (a blank one, say) is not written by a single task.
+    """
+    bad = counted.select(LINE, sighting_line_reason(LINE, n_ranks).alias("reason"), "sightings").filter("reason is not null")
+    blocks = bad.select("*", F.explode(F.sequence(F.lit(0), F.col("sightings") - 1, F.lit(REPEAT_BLOCK))).alias("done"))
+    size = F.least(F.lit(REPEAT_BLOCK), F.col("sightings") - F.col("done")).cast("int")
+    return blocks.repartition(LINE, "done").select(F.explode(F.array_repeat(LINE, size)).alias(LINE), "reason")
+
+
 def malformed_sighting_lines(lines: DataFrame, n_ranks: int = len(LINEAGE_RANKS)) -> DataFrame:
     """The sightings lines that cannot be read, each with the first reason that applies.
 

@@ -23,10 +23,11 @@ from cladewise.functions.lines import (
 from cladewise.operators.counts import species_counts
 from cladewise.operators.ingest import clean_sightings, sample_first_files
 from cladewise.operators.parse import (
-    count_sighting_lines,
+    count_lines,
+    malformed_counted_lines,
     malformed_relative_lines,
-    malformed_sighting_lines,
     parse_sighting_lines,
+    split_counted_lines,
     well_formed_relative_fields,
 )
 from cladewise.operators.relatives import closest_relatives
@@ -106,15 +107,18 @@ def closest_relative_job(
     if mode == "errorifexists":
         refuse_existing(spark, relatives_out, malformed_out)
     lines = read_lines(spark, sightings_path, fmt)
+    counted = count_lines(lines)
     if on_malformed == "drop":
-        counts = count_sighting_lines(lines)
+        if malformed_out:  # both outputs come from one pass over the text
+            counted = materialize(counted, os.path.join(fresh_work_dir(spark, "closest_relative_job"), "lines"))
+        counts = split_counted_lines(counted)
     else:
         counts = species_counts(parse_sighting_lines(lines, on_malformed=on_malformed))
     counts = counts_table(spark, counts, counts_out, "closest_relative_job")
     relatives = closest_relatives(counts, pool=pool, up_to=up_to, skew=skew)
     write_lines(relative_lines(relatives), relatives_out, mode=mode)
     if malformed_out:
-        bad = malformed_sighting_lines(lines)
+        bad = malformed_counted_lines(counted)
         write_lines(bad.select(F.concat_ws("\t", LINE, "reason").alias(LINE)), malformed_out, mode=mode)
 
 

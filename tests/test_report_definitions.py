@@ -10,7 +10,7 @@ import pytest
 
 from cladewise.operators import counts as counting
 from cladewise.operators import reports
-from cladewise.operators.parse import count_sighting_lines
+from cladewise.operators.parse import count_lines, count_sighting_lines, malformed_counted_lines, malformed_sighting_lines
 from cladewise.operators.relatives import closest_relatives
 from cladewise.schema import LINEAGE_RANKS
 from tests.rows import rows_of
@@ -146,6 +146,12 @@ def test_invalid_counts_stop_the_job(spark, lineage, n):
         closest_relatives(table).collect()
 
 
+def test_malformed_lines_keep_their_number(spark):
+    # Made-up lines, most of them deliberately malformed; the blank one fills more than two blocks.
+    lines = spark.createDataFrame([("",)] * 20_001 + [("A\tP",)] * 3 + [("\t".join("KPCOFGs"),)], "line string")
+    assert rows_of(malformed_counted_lines(count_lines(lines))) == rows_of(malformed_sighting_lines(lines))
+
+
 def test_commands_set_unreadable_lines_aside(spark, scratch_dir):
     from cladewise.__main__ import main
 
