@@ -201,3 +201,21 @@ def test_secret_filter(spark):
     rows = secrets.scan_secrets(new, model).collect()
     assert {(r.doc_id, r.is_secret) for r in rows} == {(1, True), (2, False)}
     assert all(r.value == text(1000 + r.doc_id)[r.start : r.start + 40] for r in rows)
+
+
+def test_secret_candidates_hold_whole_assigned_values(spark):
+    # Made-up passwords and keys.
+    values = {
+        "log in with password=%s now": "Tr0ub4dor&3",
+        "PASSWORD = '%s'": "x1!",
+        'é🙂 {"db_password" :  "%s", "b": 1}': "four words and @",
+        "secretKey: %s, next": "onlylettersinthisverylongkey",
+        "keys: api_token: %s": "a@b",
+        'token = "%s" ok': "0123456789abcdef0123",
+        "password=first token=%s": "second;1",
+    }
+    texts = [form % value for form, value in values.items()]
+    docs = spark.createDataFrame(list(enumerate([*texts, "the monk said: go", "password", "token =", None])), "doc_id long, text string")
+    found = sorted((r.id, r.start, r.value) for r in secrets.candidates(docs).collect())
+    want = [(i, t.index(v), v) for i, (t, v) in enumerate(zip(texts, values.values(), strict=True))]
+    assert found == sorted([*want, (6, 9, "first")])
