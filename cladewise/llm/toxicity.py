@@ -47,29 +47,48 @@ def text_words(text: str) -> set[str]:
     return {*text.split(), *("".join(filter(str.isalpha, m[0])) for m in SPACED.finditer(text))}
 
 
-def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Alphabet:
+    """Numbers from 1 for a-z and for each other letter of the given words. All further letters share number 27."""
+
+    def __init__(self, words: list[str]):
+        self.others = np.array(sorted({ord(c) for word in words for c in word if not "a" <= c <= "z"}), np.uint32)
+        self.bits = (27 + len(self.others)).bit_length()
+
+    def numbers(self, text: np.ndarray) -> np.ndarray:
+        """The number of each code point, 0 for 0."""
+        found = np.where(text == 0, 0, np.where((text >= 97) & (text <= 122), text - 96, 27)).astype(np.int64)
+        if len(self.others):
+            other = np.flatnonzero(found == 27)
+            at = np.searchsorted(self.others, text[other])
+            own = self.others[np.minimum(at, len(self.others) - 1)] == text[other]
+            found[other[own]] = 28 + at[own]
+        return found
+
+
+def subsequences(words: list[str], alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word number, code and weight of every three letters that stand in order within `SPAN` letters."""
     gap = "\0" * SPAN
     text = np.frombuffer(gap.join([*words, ""]).encode("utf-32-le"), "<u4")
-    letters = np.where(text == 0, 0, np.where((text >= 97) & (text <= 122), text - 96, 27 + text % 5)).astype(np.int64)
+    letters, bits = alphabet.numbers(text), alphabet.bits
     owner = np.repeat(np.arange(len(words)), [len(w) + SPAN for w in words])
     found = []
     for a in range(1, SPAN - 1):
         for b in range(1, SPAN - a):
             first, second, third = letters[: -a - b], letters[a:-b], letters[a + b :]
             at = np.flatnonzero((first > 0) & (second > 0) & (third > 0))
-            found.append((owner[at], (first[at] << 10) + (second[at] << 5) + third[at], np.full(len(at), DECAY ** (a + b - 2), np.float32)))
+            found.append((owner[at], (first[at] << 2 * bits) + (second[at] << bits) + third[at], np.full(len(at), DECAY ** (a + b - 2), np.float32)))
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
-def profiles(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def profiles(words: list[str], alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The same with a row per word and code, sorted by word, scaled to length one for each word."""
-    owner, code, weight = subsequences(words)
-    keys, at = np.unique((owner << 15) + code, return_inverse=True)
+    owner, code, weight = subsequences(words, alphabet)
+    bits = 3 * alphabet.bits
+    keys, at = np.unique((owner << bits) + code, return_inverse=True)
     summed = np.bincount(at, weight, len(keys)).astype(np.float32)
-    owner = keys >> 15
+    owner = keys >> bits
     norm = np.sqrt(np.bincount(owner, summed**2, len(words)))
-    return owner, keys & 0x7FFF, summed / norm[owner].astype(np.float32)
+    return owner, keys & ((1 << bits) - 1), summed / norm[owner].astype(np.float32)
 
 
 @dataclass
@@ -80,9 +99,17 @@ class Landmarks:
     known: dict[str, np.ndarray | None] = field(default_factory=dict)
 
     def __post_init__(self):
-        self.table = np.zeros((1 << 15, len(self.words)), np.float32)
-        owner, code, weight = profiles(self.words)
-        self.table[code, owner] = weight
+        self.alphabet = Alphabet(self.words)
+        owner, code, weight = profiles(self.words, self.alphabet)
+        # Rows of the table are found by the first two letters of a code, then by the third. Row 0 is for all other codes.
+        bits, codes = self.alphabet.bits, np.unique(code)
+        pairs = np.unique(codes >> bits)
+        self.pair = np.zeros(1 << 2 * bits, np.int32)
+        self.pair[pairs] = np.arange(1, len(pairs) + 1) << bits
+        self.third = np.zeros((len(pairs) + 1) << bits, np.int32)
+        self.third[self.pair[codes >> bits] + (codes & ((1 << bits) - 1))] = np.arange(1, len(codes) + 1)
+        self.table = np.zeros((len(codes) + 1, len(self.words)), np.float32)
+        self.table[self.rows(code), owner] = weight
         self.best = self.table.max(axis=1, initial=0)
 
     def __getstate__(self):
@@ -91,20 +118,26 @@ class Landmarks:
     def __setstate__(self, words):
         self.__init__(words)
 
+    def rows(self, code: np.ndarray) -> np.ndarray:
+        """The row of the table for each code."""
+        bits = self.alphabet.bits
+        return self.third[self.pair[code >> bits] + (code & ((1 << bits) - 1))]
+
     def similarities(self, words: list[str]) -> np.ndarray:
         """The kernel between each word and each landmark, from 0 to 1."""
         out = np.zeros((len(words), len(self.words)), np.float32)
-        owner, code, weight = profiles(words)
-        hit = np.flatnonzero(self.best[code] > 0)
+        owner, code, weight = profiles(words, self.alphabet)
+        row = self.rows(code)
+        hit = np.flatnonzero(row)
         if len(hit):
             first = np.flatnonzero(np.diff(owner[hit], prepend=-1))
-            out[owner[hit][first]] = np.add.reduceat(self.table[code[hit]] * weight[hit, None], first)
+            out[owner[hit][first]] = np.add.reduceat(self.table[row[hit]] * weight[hit, None], first)
         return out
 
     def close(self, words: list[str]) -> np.ndarray:
         """Numbers of the words that may reach `FLOOR` with any landmark: a cheap upper bound."""
-        owner, code, weight = subsequences(words)
-        most = np.bincount(owner, weight * self.best[code], len(words))
+        owner, code, weight = subsequences(words, self.alphabet)
+        most = np.bincount(owner, weight * self.best[self.rows(code)], len(words))
         return np.flatnonzero(most >= FLOOR * np.sqrt(np.bincount(owner, weight**2, len(words))) - 1e-5)
 
     def learn(self, words: list[str]) -> None:

@@ -190,6 +190,12 @@ def test_toxicity_finds_altered_insults(spark):
     assert [r.predicted for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()] == [1, 1, 1, 1, 0, 0, 0]
 
 
+def test_letters_of_other_scripts_stay_apart():
+    # A mild insult, and a made-up word whose letters all stand five places further in the alphabet.
+    values = toxicity.Landmarks(["дурак", "nitwit"]).similarities(["дурак", "йшхеп", "nitwit", "字漢語"])
+    assert values == pytest.approx(np.array([[1, 0], [0, 0], [0, 1], [0, 0]]))
+
+
 def test_secret_filter(spark):
     # Made-up keys and hashes.
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
