@@ -86,7 +86,13 @@ def land(units: list[list], settled: list[list]) -> None:
 
 
 def mix(
-    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+    docs: DataFrame,
+    weights: tuple[int, ...] = (1, 2, 3),
+    most: int = 3,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document, so that every source comes near its target of words.
 
@@ -98,16 +104,18 @@ def mix(
     the id, so every rerun makes the same mix, whatever the partitioning.
 
     A null text has no words; a null source is a source of its own. Repeated rows are drawn alike
-    but counted one by one. An empty table gives no rows. Other columns are not kept.
+    but counted one by one. An empty table gives no rows. Other columns are not kept, except
+    `row_col`, which can tell rows with the same id apart.
 
     Returns the id, `size` (words), `source_size`, `target` and `copies`, and `taken` (words).
     """
     spark, folder = docs.sparkSession, fresh_work_dir(docs.sparkSession, "mix")
     id_type = docs.schema[id_col].dataType.simpleString()
-    schema = UNIT.format(id=id_type)
+    extra = [row_col] if row_col else []
+    schema = ", ".join([UNIT.format(id=id_type), *(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in extra)])
     key = F.concat(F.when(F.col("source").isNull(), "0").otherwise("1"), F.coalesce("source", F.lit("")))
     docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(whole_text(text_col)).alias("size")
+        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(whole_text(text_col)).alias("size"), *extra
     ).withColumn("source_key", key).write.parquet(f"{folder}/sizes")
     sizes = spark.read.parquet(f"{folder}/sizes")
     sources = sizes.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
@@ -163,8 +171,8 @@ def mix(
     while True:
         last = groups == 1
         part = f"{folder}/flight-{len(parts)}"
-        order = ["source_key", "bucket", F.desc("size"), "draw", "id"]
-        units.select("id", "size", "source_size", "target", "whole", "chance", "draw", "bucket", "source_key").repartition(
+        order = ["source_key", "bucket", F.desc("size"), "draw", "id", *extra]
+        units.select("id", "size", "source_size", "target", "whole", "chance", "draw", "bucket", "source_key", *extra).repartition(
             "source_key", "bucket"
         ).sortWithinPartitions(*order).mapInPandas(flight(last), schema).write.parquet(part)
         flown = spark.read.parquet(part)
@@ -178,5 +186,5 @@ def mix(
         out = out.unionAll(part)
     copies = F.col("whole") + F.col("chance").cast("long")
     return out.select(
-        F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), *extra
     )

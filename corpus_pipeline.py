@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.llm import exact_dedup, mixing, packing, queries, simhash
+from cladewise.llm.words import whole_text
 from cladewise.session import fresh_work_dir
 
 
 def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of `docs` whose id, null included, is in `kept`."""
-    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+    """The rows of `docs` whose id, null included, and `digest` are in `kept`."""
+    keys = kept.select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest")).distinct()
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["kept_id"]) & (docs["digest"] == keys["kept_digest"]), "left_semi")
+
+
+def with_digest(docs: DataFrame) -> DataFrame:
+    """Add `digest`, which tells apart documents that share an id."""
+    return docs.withColumn("digest", F.sha2(whole_text("text"), 256))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,24 +32,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the largest id of each group of equal texts, once if its row is repeated."""
-    kept = exact_dedup.exact_duplicates(docs).filter("kept")
-    left = only(docs, kept)
-    repeated = kept.groupBy("doc_id").count().filter("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+    kept = exact_dedup.exact_duplicates(docs).filter("kept").select("doc_id", F.col("text_sha256").alias("digest"))
+    left = only(docs.withColumn("digest", exact_dedup.text_digest(whole_text("text"))), kept)
+    repeated = kept.groupBy("doc_id", "digest").count().filter("count > 1")
+    return (left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "digest"])).drop("digest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return only(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Keep the document with the smallest id of each near-duplicate group, a null id only if there is no other."""
+    marked = with_digest(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest").alias("row")
+    groups = simhash.near_duplicates(marked.select(row, "text"), shingle=4, distance=4, id_col="row")
+    return only(marked, groups.filter("row = component_id").select("row.doc_id", "row.digest")).drop("digest")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources says, up to three times."""
-    copies = mixing.mix(docs, weights=(1, 2, 3), most=3).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").cast("int").alias("copies"))
-    row = F.struct(*(docs[name] for name in docs.columns))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"])).select(F.explode(F.array_repeat(row, copies["copies"])).alias("row"))
-    return taken.select("row.*")
+    marked = with_digest(docs)
+    mixed = mixing.mix(marked, weights=(1, 2, 3), most=3, row_col="digest")
+    copies = mixed.groupBy(F.col("doc_id").alias("mixed_id"), F.col("digest").alias("mixed_digest")).agg(F.max("copies").cast("int").alias("copies"))
+    same = marked["doc_id"].eqNullSafe(copies["mixed_id"]) & (marked["digest"] == copies["mixed_digest"])
+    row = F.struct(*(marked[name] for name in docs.columns))
+    return marked.join(copies, same).select(F.explode(F.array_repeat(row, copies["copies"])).alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from cladewise.llm import exact_dedup, mixing, packing, quality, queries, repeats, secrets, simhash, token_counts, tokenizers, toxicity, warc
 
 COLUMNS = "doc_id long, text string, source string, digest string, size long, id string"
@@ -225,3 +226,18 @@ def test_secret_candidates_hold_whole_assigned_values(spark):
     found = sorted((r.id, r.start, r.value) for r in secrets.candidates(docs).collect())
     want = [(i, t.index(v), v) for i, (t, v) in enumerate(zip(texts, values.values(), strict=True))]
     assert found == sorted([*want, (6, 9, "first")])
+
+
+def test_pipeline_tells_rows_with_one_id_apart(spark):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 300)
+    schema = "doc_id long, text string, source string"
+    rows = spark.createDataFrame([(1, a, "s"), (1, b, "s"), (2, a.upper(), "s"), (None, b, "s"), (None, c, "s"), (None, c, "s")], schema)
+    kept = corpus_pipeline.drop_copies(spark, rows, "")
+    assert sorted(r.text for r in kept.collect()) == sorted([a.upper(), b, c])
+    near = spark.createDataFrame([(1, c, "s"), (1, c + " end", "s"), (1, a, "s"), (None, c + " x", "s")], schema)
+    assert {r.text for r in corpus_pipeline.drop_near_copies(spark, near, "").collect()} >= {a}
+    assert corpus_pipeline.drop_near_copies(spark, near, "").count() == 2
+    many = spark.createDataFrame([(i // 2, prose(i, 20 + i % 50), f"s{i % 3}") for i in range(600)], schema)
+    want = {(r.doc_id, r["size"], r.copies) for r in mixing.mix(many).collect() if r.copies}
+    taken = collections.Counter((r.doc_id, r.text) for r in corpus_pipeline.mix_sources(spark, many, "").collect())
+    assert {(i, len(text.split()), n) for (i, text), n in taken.items()} == want
