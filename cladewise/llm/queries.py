@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cladewise.llm import exact_dedup, mixing, packing, quality, repeats, simhash, token_counts, toxicity, warc
+from cladewise.llm import clustering, decontamination, exact_dedup, mixing, packing, quality, repeats, simhash, token_counts, toxicity, warc
 from cladewise.session import fresh_work_dir
 
 
@@ -88,3 +88,28 @@ def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts of every document, and which one of it stays."""
     return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector after three rounds with 16 centroids, and how tight the clusters are."""
+    vectors, clusters = clustering.cluster_vectors(table(spark, folder, "embeddings"), k=16, rounds=3)
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    whole = F.try_sum("inertia").over(Window.partitionBy(F.lit(0)))
+    clusters = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), whole.alias("inertia"), digest.alias("centroid_sha256"))
+    # At most 16 rows.
+    return vectors.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark items, ten words or more at a time."""
+    leaks = decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+    return leaks.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
