@@ -173,7 +173,7 @@ def collapse_runs(docs: DataFrame, min_length: int = 6, min_periods: int = 4, id
         number = defaultdict(count().__next__)
         sizes = [len(words) + 1 for words in texts]
         codes = np.full(sum(sizes), -1, np.int64)
-        ends = np.cumsum(sizes)
+        ends = np.cumsum(sizes, dtype=np.int64)
         for words, end in zip(texts, ends, strict=True):
             codes[end - len(words) - 1 : end - 1] = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
         codes[ends - 1] = len(number) + np.arange(len(texts))

@@ -51,6 +51,7 @@ def test_runs_against_all_periods(spark, monkeypatch):
     got = [(r.doc_id, r.n_words, str([tuple(run) for run in r.runs]), str(r.strongest and tuple(r.strongest)), r.collapsed) for r in rows]
     assert sorted(got) == sorted(want)
     assert periodic_runs.collapse_runs(docs.limit(0)).count() == 0
+    assert periodic_runs.collapse_runs(docs.filter("doc_id = 203").coalesce(1)).count() == 2
 
 
 def bench_words(text: str | None) -> list[str]:
