@@ -16,6 +16,8 @@ from cladewise.session import fresh_work_dir
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # For all stores of an executor together; the rest stays on disk.
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "100",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Files take the room of their content, not megabytes set aside for each of many small stores.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",

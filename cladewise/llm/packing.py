@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cladewise.llm.tokenizers import byte_encoder
+from cladewise.llm.tokenizers import ByteEncoder
 from cladewise.llm.words import whole_text
 
 #: Tokens of unfinished documents that a task holds before it packs them.
@@ -95,7 +95,7 @@ def pack(
         schema = schema.add(name, T.LongType())
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids_type = byte_encoder(vocabulary), None
+        encoder, ids_type = ByteEncoder(vocabulary), None  # held by this task alone, then freed
         sequence = TaskContext.get().partitionId() << 40
         out: list[tuple] = []
         pool: list[tuple] = []

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -66,7 +66,8 @@ class ByteEncoder:
     """Ids of a byte-level BPE vocabulary in the JSON format of the `tokenizers` library.
 
     Where the vocabulary lists its merges in the order of their ids, `tiktoken` gives the same ids
-    several times faster. Other vocabularies go through the `tokenizers` library itself.
+    several times faster. Other vocabularies go through the `tokenizers` library itself, and so do
+    texts with runs of blanks so long that the faster library gives up on them.
     """
 
     #: A space before a letter, behind a letter: always the start of a new word.
@@ -74,13 +75,11 @@ class ByteEncoder:
 
     def __init__(self, vocabulary: bytes):
         import tiktoken
-        import tokenizers
 
-        spec = json.loads(vocabulary)
+        self.vocabulary, spec = vocabulary, json.loads(vocabulary)
         ids, split = spec["model"].get("vocab", {}), spec["pre_tokenizer"] or {}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         merges = [m if isinstance(m, str) else " ".join(m) for m in spec["model"].get("merges", [])]
-        self.whole = tokenizers.Tokenizer.from_str(vocabulary.decode())
         self.fast = None
         if (
             spec["normalizer"] is None
@@ -92,20 +91,29 @@ class ByteEncoder:
             ranks = {bytes(byte_of[c] for c in token): i for token, i in ids.items() if token not in special}
             self.fast = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
+    @cached_property
+    def whole(self):
+        """The `tokenizers` library with this vocabulary."""
+        import tokenizers
+
+        return tokenizers.Tokenizer.from_str(self.vocabulary.decode())
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of the whole text as little-endian unsigned 32-bit integers."""
-        if self.fast is None:
-            return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        return np.concatenate([np.array(self.fast.encode(part, allowed_special="all"), dtype="<u4") for part in slices(text, self.CUT)])
+
+        def ids(part: str) -> list[int]:
+            if self.fast is not None:
+                try:
+                    return self.fast.encode(part, allowed_special="all")
+                except ValueError:  # its pattern search ran out of room
+                    pass
+            return self.whole.encode(part, add_special_tokens=False).ids
+
+        parts = [text] if self.fast is None else slices(text, self.CUT)
+        return np.concatenate([np.array(ids(part), dtype="<u4") for part in parts])
 
 
 @lru_cache(maxsize=2)
 def piece_counter(model: bytes) -> PieceCounter:
     """The counter of this model, made once in each Python process."""
     return PieceCounter(model)
-
-
-@lru_cache(maxsize=2)
-def byte_encoder(vocabulary: bytes) -> ByteEncoder:
-    """The encoder of this vocabulary, made once in each Python process."""
-    return ByteEncoder(vocabulary)

@@ -22,6 +22,8 @@ FLOOR, FULL = 0.55, 0.8
 TEXTS = 64
 #: Least log-likelihood, toxic texts times log of the excess there, that makes a word a landmark.
 EVIDENCE = 12.0
+#: Letters of a word beyond which it is looked at in slices of `SLICE` letters.
+LONG, SLICE = 64, 1 << 16
 #: Words whose similarities a process remembers.
 CACHE_WORDS = 1 << 19
 
@@ -134,6 +136,19 @@ class Landmarks:
             out[owner[hit][first]] = np.add.reduceat(self.table[row[hit]] * weight[hit, None], first)
         return out
 
+    def long_word(self, word: str) -> np.ndarray:
+        """The same for one word of any length, a slice at a time."""
+        sums = np.zeros(1 << 3 * self.alphabet.bits)
+        for start in range(0, len(word), SLICE):
+            # What lies behind the slice completes its last subsequences; those wholly there come with the next one.
+            rest = word[start + SLICE : start + SLICE + SPAN - 1]
+            for part, sign in ((word[start : start + SLICE] + rest, 1), (rest, -1)):
+                _, code, weight = subsequences([part], self.alphabet)
+                sums += sign * np.bincount(code, weight, len(sums))
+        used = np.flatnonzero(sums > 1e-6)
+        norm = np.sqrt(np.sum(sums[used] ** 2))
+        return sums[used].astype(np.float32) @ self.table[self.rows(used)] / norm if len(used) else np.zeros(len(self.words), np.float32)
+
     def close(self, words: list[str]) -> np.ndarray:
         """Numbers of the words that may reach `FLOOR` with any landmark: a cheap upper bound."""
         owner, code, weight = subsequences(words, self.alphabet)
@@ -143,13 +158,19 @@ class Landmarks:
     def learn(self, words: list[str]) -> None:
         """Remember the similarities of new words, or None where all are below `FLOOR`."""
         self.known.update(dict.fromkeys(words))
+        scaled = lambda values: np.clip((values - FLOOR) / (FULL - FLOOR), 0, 1)
         plain = [plain_word(w) for w in words]
+        for i, word in enumerate(plain):
+            if len(word) > LONG:
+                plain[i] = ""
+                if (values := scaled(self.long_word(word))).any():
+                    self.known[words[i]] = values
         for start in range(0, len(words), 4096):
             part = plain[start : start + 4096]
             near = self.close(part)
             for i in range(0, len(near), 256):
                 some = near[i : i + 256]
-                values = np.clip((self.similarities([part[j] for j in some]) - FLOOR) / (FULL - FLOOR), 0, 1)
+                values = scaled(self.similarities([part[j] for j in some]))
                 for j in np.flatnonzero(values.any(axis=1)):
                     self.known[words[start + some[j]]] = values[j].copy()
 
@@ -246,6 +267,7 @@ def train_toxicity(
     )
     model = Landmarks([r["word"] for r in typical.collect()])
     if not model.words:
+        sample.unpersist()
         return ToxicityModel(model, np.zeros(0), -1.0)
 
     @F.pandas_udf(BinaryType())

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
+import math
 import os
 import random
 
@@ -62,6 +64,12 @@ def test_packing_round_trip(docs, texts, empty):
     assert packing.pack(empty, vocabulary).count() == 0
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b"])
+def test_long_blanks_have_the_library_s_ids(text):
+    encoder = tokenizers.ByteEncoder(queries.vocabulary("byte_bpe_50k.json"))
+    assert encoder.encode(text).tolist() == encoder.whole.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_window():
     assert packing.best_fit([6, 5, 4, 3, 2], 10) == [(0, 0), (1, 0), (0, 6), (1, 5), (1, 8)]
 
@@ -197,6 +205,32 @@ def test_letters_of_other_scripts_stay_apart():
     assert values == pytest.approx(np.array([[1, 0], [0, 0], [0, 1], [0, 0]]))
 
 
+def brute_kernel(a: str, b: str) -> float:
+    """Cosine of all subsequences of three letters within six, each weighted by 0.6 for every letter skipped."""
+
+    def profile(word: str) -> dict[str, float]:
+        found = collections.defaultdict(float)
+        for i, j, k in itertools.combinations(range(len(word)), 3):
+            if k - i < 6:
+                found[word[i] + word[j] + word[k]] += 0.6 ** (k - i - 2)
+        return found
+
+    p, q = profile(a), profile(b)
+    norm = math.sqrt(sum(x * x for x in p.values()) * sum(x * x for x in q.values()))
+    return sum(x * q.get(key, 0) for key, x in p.items()) / norm if norm else 0.0
+
+
+def test_kernel_against_all_subsequences(monkeypatch):
+    # Made-up words around mild insults.
+    landmarks = ["nitwit", "blockhead", "dunce"]
+    words = ["nitwit", "nxitwit", "blockheads", "block", "dunes", "ab", "nitwitnitwitnitwit", "river", "duncedunceduncex"]
+    want = np.array([[brute_kernel(w, mark) for mark in landmarks] for w in words])
+    model = toxicity.Landmarks(landmarks)
+    assert model.similarities(words) == pytest.approx(want, abs=1e-5)
+    monkeypatch.setattr(toxicity, "SLICE", 7)
+    assert np.array([model.long_word(w) for w in words]) == pytest.approx(want, abs=1e-5)
+
+
 def test_secret_filter(spark):
     # Made-up keys and hashes.
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
@@ -241,3 +275,28 @@ def test_pipeline_tells_rows_with_one_id_apart(spark):
     want = {(r.doc_id, r["size"], r.copies) for r in mixing.mix(many).collect() if r.copies}
     taken = collections.Counter((r.doc_id, r.text) for r in corpus_pipeline.mix_sources(spark, many, "").collect())
     assert {(i, len(text.split()), n) for (i, text), n in taken.items()} == want
+
+
+def test_pipeline_keeps_columns_and_takes_empty_tables(spark, scratch_dir):
+    # Made-up sentences with a mild insult.
+    rows = [(i, prose(i, 60 + i % 9) + (" blockhead" if i % 5 == 1 else ""), f"s{i % 2}", f"d{i}", i) for i in range(150)]
+    rows += [(200, None, None, None, None), (201, "", "s0", None, None), (202, rows[0][1].upper(), "s1", "copy", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, digest string, copies long")
+    labels = spark.createDataFrame([(i, int(i % 5 == 1)) for i in range(150)], "doc_id long, toxic int")
+    for name, table in (("full", docs), ("empty", docs.limit(0))):
+        table.write.parquet(f"{scratch_dir}/{name}/documents.parquet")
+        (labels if name == "full" else labels.limit(0)).write.parquet(f"{scratch_dir}/{name}/labels.parquet")
+    original, kept = {r[0]: r for r in rows}, docs
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, kept, f"{scratch_dir}/full").write.parquet(f"{scratch_dir}/{number}")
+        kept = spark.read.parquet(f"{scratch_dir}/{number}")
+        assert kept.columns == docs.columns
+        assert all(tuple(r) == original[r.doc_id] for r in kept.collect())
+        if number == 0:
+            assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if r[0] % 5 != 1 or r[0] >= 150}
+        if number == 1:
+            assert 0 not in {r.doc_id for r in kept.collect()}
+    packed = corpus_pipeline.run(spark, f"{scratch_dir}/full")
+    ended = packed.filter("start + length = doc_tokens").groupBy("doc_id").count().collect()
+    assert {r["doc_id"]: r["count"] for r in ended} == collections.Counter(r.doc_id for r in kept.collect())
+    assert corpus_pipeline.run(spark, f"{scratch_dir}/empty").count() == 0
