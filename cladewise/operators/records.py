@@ -129,3 +129,27 @@ def country_diversity(occurrences: DataFrame, country: str = "countrycode", rank
         (k + once * (once - 1) / (2 * (twice + 1))).alias("chao1"),
         F.when(k > 1, len(ranks) - F.col("_shared") / (k * (k - 1) / 2)).alias("distinctness"),
     )
+
+
+def species_trends(occurrences: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS, family: str = "family") -> DataFrame:
+    """Each lineage's share of its family's sightings, and the yearly change of that share.
+
+    The change is the slope of the least-squares line through all sightings of the family, 1 for those of
+    the lineage and 0 for others, over their years. It follows from a few sums, so sightings are read
+    once and counted by lineage and year. Null where a family was seen in one year only.
+
+    Columns: the ranks, ``sightings``, ``share`` and ``trend``.
+    """
+    seen = occurrences.filter(all_present([*ranks, "year"]) & ~is_absence()).select(RECORD_ID, *ranks, "year").distinct()
+    n, year = F.col("_n"), F.col("year") - 2000  # small numbers keep the sums exact
+    yearly = seen.groupBy(*ranks, "year").agg(F.count(F.lit(1)).alias("_n"))
+    lineages = yearly.groupBy(*ranks).agg(F.sum(n).alias("sightings"), F.sum(n * year).alias("_years"), F.sum(n * year * year).alias("_squares"))
+    whole = lambda name: F.sum(name).over(Window.partitionBy(*ranks[: list(ranks).index(family) + 1])).cast("double")
+    total, years, squares = whole("sightings"), whole("_years"), whole("_squares")
+    spread = squares - years * years / total
+    return lineages.select(
+        *ranks,
+        "sightings",
+        (F.col("sightings") / total).alias("share"),
+        F.when(spread > 1e-6, (F.col("_years") - F.col("sightings") * years / total) / spread).alias("trend"),
+    )

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cladewise.functions.lineage import all_present
+from cladewise.operators.records import is_absence
 from cladewise.schema import LINEAGE_RANKS
 
 # Base-two logarithm of the number of registers in a distinct-count sketch:
@@ -59,3 +61,25 @@ def heavy_lineages(
     return counts.select(*ranks, (F.col("_n") / total).alias("share_estimate")).filter(
         F.col("share_estimate") >= min_share
     )
+
+
+def country_overlap(occurrences: DataFrame, country: str = "countrycode", ranks: Sequence[str] = LINEAGE_RANKS, log_size: int = 16) -> DataFrame:
+    """How many lineages every two countries share, estimated from one sketch per country.
+
+    A sketch keeps at most ``2 ** log_size`` hashes, half a megabyte, and is exact up to that many
+    lineages. Beyond, estimates are off by about ``2 ** (-log_size / 2)`` of the combined number (0.4%).
+    Only the sketches are paired, and there are as many as country codes.
+
+    Columns: ``country_a``, ``country_b``, ``shared``, ``combined`` and ``similarity``.
+    """
+    seen = occurrences.filter(all_present([country, *ranks]) & ~is_absence())
+    lists = seen.groupBy(country).agg(F.theta_sketch_agg(F.xxhash64(*ranks), log_size).alias("list"))
+    a, b = lists.toDF("country_a", "list_a"), lists.toDF("country_b", "list_b")
+    # Two-letter codes: 676 sketches at most.
+    pairs = a.join(F.broadcast(b), F.col("country_a") < F.col("country_b"))
+    return pairs.select(
+        "country_a",
+        "country_b",
+        F.theta_sketch_estimate(F.theta_intersection("list_a", "list_b")).alias("shared"),
+        F.theta_sketch_estimate(F.theta_union("list_a", "list_b", log_size)).alias("combined"),
+    ).withColumn("similarity", F.col("shared") / F.col("combined"))

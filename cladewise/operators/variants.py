@@ -1,4 +1,4 @@
-"""Lineages that are one species split by spelling."""
+"""Lineages that are one species split by spelling, and names that are probably misspelt."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -49,3 +49,49 @@ def name_variants(counts: DataFrame, ranks: Sequence[str] = LINEAGE_RANKS) -> Da
         .filter("_spellings > 1")
         .select(*ranks, "sightings", *[F.col("_best")[r].alias(f"preferred_{r}") for r in ranks])
     )
+
+
+@F.pandas_udf(StringType())
+def only_letters(names: pd.Series) -> pd.Series:
+    """The letters of each name in lower case, without accents, spaces and signs."""
+    plain = lambda name: "".join(c for c in unicodedata.normalize("NFD", name.lower()) if unicodedata.category(c)[0] == "L")
+    return names.map(plain)
+
+
+def without_letters(name: Column, most: int) -> Column:
+    """The name itself and every form that lacks up to ``most`` of its letters."""
+    cut = lambda word: F.when(
+        F.length(word) > 0,
+        F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word)))),
+    ).otherwise(F.array().cast("array<string>"))
+    forms = [F.array(name)]
+    for _ in range(most):
+        forms.append(F.array_distinct(F.flatten(F.transform(forms[-1], cut))))
+    return F.array_distinct(F.concat(*forms))
+
+
+def misspelt_names(records: DataFrame, times: int = 10, most: int = 2, root: str = "kingdom", leaf: str = "species") -> DataFrame:
+    """Rare names with a name at least ``times`` as common that is one to ``most`` letters away.
+
+    ``records`` has one row per sighting. Names with the same letters count together within a ``root``
+    taxon. Two names at most ``most`` letters apart become equal once each lacks up to ``most``
+    letters, so they meet in an index by these shorter forms, and only names that meet are compared. The likely
+    name is the nearest, then the most sighted, then the smallest.
+
+    Columns: ``kingdom``, ``species``, ``sightings``, ``likely_species``, ``likely_sightings``, ``distance``.
+    """
+    names = records.groupBy(root, leaf).agg(F.count(F.lit(1)).alias("n")).withColumn("letters", only_letters(leaf))
+    common = F.min(F.struct((-F.col("n")).alias("n"), F.col(leaf).alias("name")))["name"]
+    spellings = names.groupBy(root, "letters").agg(F.sum("n").alias("n"), common.alias("name"))
+    index = spellings.withColumn("form", F.explode(without_letters(F.col("letters"), most)))
+    likely = index.filter(F.col("n") >= times).select(
+        F.col(root).alias("_root"), F.col("form").alias("_form"), F.col("letters").alias("_letters"), F.col("n").alias("_n"), F.col("name").alias("_name")
+    )
+    # Words of more letters than `most` apart never meet within the distance, so the comparison may stop there.
+    distance = F.levenshtein("letters", "_letters", most)
+    met = index.join(likely, (F.col(root) == F.col("_root")) & (F.col("form") == F.col("_form")) & (F.col("_n") >= times * F.col("n")))
+    near = met.withColumn("distance", distance).filter(F.col("distance").between(1, most))
+    best = F.min(F.struct("distance", (-F.col("_n")).alias("less"), "_letters", "_name")).alias("best")
+    return near.groupBy(root, "letters", F.col("name").alias(leaf), F.col("n").alias("sightings")).agg(best).select(
+        root, leaf, "sightings", F.col("best._name").alias("likely_species"), (-F.col("best.less")).alias("likely_sightings"), "best.distance"
+    )

@@ -26,12 +26,14 @@ from cladewise.operators.parse import (
     count_lines,
     malformed_counted_lines,
     malformed_relative_lines,
+    parse_relative_lines,
     parse_sighting_lines,
     split_counted_lines,
     well_formed_relative_fields,
 )
+from cladewise.operators.records import curate_records
 from cladewise.operators.relatives import closest_relatives
-from cladewise.operators.reports import level_counts, relative_lines
+from cladewise.operators.reports import level_counts, relative_changes, relative_lines
 from cladewise.schema import LINEAGE_RANKS
 from cladewise.session import fresh_work_dir
 from cladewise.sources.occurrences import read_occurrences
@@ -96,7 +98,8 @@ def closest_relative_job(
     the job refuses to write into an existing folder. Malformed lines do not
     fail the job; with ``malformed_out`` they are written there as
     ``line<TAB>reason`` text. ``on_malformed="fail"`` stops the job at the
-    first malformed line instead, naming the line and the reason.
+    first malformed line instead, naming the line and the reason. A name that holds a line break
+    would break the listing, so it stops the job.
 
     The per-lineage counts are written as a Parquet table first (at
     ``counts_out``, or in a fresh folder under the session's checkpoint
@@ -114,6 +117,7 @@ def closest_relative_job(
         counts = split_counted_lines(counted)
     else:
         counts = species_counts(parse_sighting_lines(lines, on_malformed=on_malformed))
+    counts = reject_separators(counts, LINEAGE_RANKS)  # lines of a Parquet table can hold line breaks
     counts = counts_table(spark, counts, counts_out, "closest_relative_job")
     relatives = closest_relatives(counts, pool=pool, up_to=up_to, skew=skew)
     write_lines(relative_lines(relatives), relatives_out, mode=mode)
@@ -190,3 +194,45 @@ def pipeline_job(
     counts = counts_table(spark, counts, counts_out, "pipeline_job")
     write_lines(relative_lines(closest_relatives(counts, pool=pool, skew=skew)), relatives_out, mode=mode)
     reports_job(spark, relatives_out, levels_out, no_relatives_out, mode=mode, single_file=single_file)
+
+
+def curation_job(spark: SparkSession, occurrences_path: str | list[str], sightings_out: str, left_out: str) -> None:
+    """Occurrence records to a Parquet table of those fit for counting, and one of the others with the reason.
+
+    See :func:`~cladewise.operators.records.curate_records` for what is kept, recovered and left out.
+    Both are written from one intermediate table. The job refuses to write into an existing folder.
+    """
+    refuse_existing(spark, sightings_out, left_out)
+    judged = materialize(curate_records(read_occurrences(spark, occurrences_path)), os.path.join(fresh_work_dir(spark, "curation_job"), "records"))
+    judged.filter("reason IS NULL").drop("reason").write.parquet(sightings_out)
+    judged.filter("reason IS NOT NULL").drop("recovered").write.parquet(left_out)
+
+
+def refresh_job(
+    spark: SparkSession,
+    occurrences_path: str | list[str],
+    earlier_path: str | list[str],
+    listing_out: str,
+    changes_out: str,
+    set_aside_out: str,
+    malformed_out: str,
+    fmt: str = "text",
+) -> None:
+    """Renew a relatives listing from a new export, and tell what changed.
+
+    ``listing_out`` gets the new listing in the form of the earlier one. Answers whose names hold a tab
+    or a line break would break its lines, so they go to the Parquet table ``set_aside_out`` instead.
+    ``changes_out`` compares all answers, set aside or not, with the earlier listing. Earlier lines that
+    cannot be read go to ``malformed_out`` as ``line<TAB>reason``. The job refuses to write into an
+    existing folder.
+    """
+    refuse_existing(spark, listing_out, changes_out, set_aside_out, malformed_out)
+    counts = counts_table(spark, species_counts(clean_sightings(read_occurrences(spark, occurrences_path))), None, "refresh_job")
+    relatives = materialize(closest_relatives(counts), os.path.join(fresh_work_dir(spark, "refresh_job"), "relatives"))
+    broken = F.concat_ws("", LINEAGE_RANKS[-1], "relative", "taxon").rlike("[\t\n\r]")
+    write_lines(relative_lines(relatives.filter(~broken)), listing_out)
+    relatives.filter(broken).write.parquet(set_aside_out)
+    earlier = read_lines(spark, earlier_path, fmt)
+    bad = malformed_relative_lines(earlier)
+    write_lines(bad.select(F.concat_ws("\t", LINE, "reason").alias(LINE)), malformed_out)
+    relative_changes(parse_relative_lines(earlier), relatives).write.parquet(changes_out)

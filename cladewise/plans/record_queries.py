@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cladewise.functions.lineage import all_present
-from cladewise.operators import counts, records, relatives, reports, variants
+from cladewise.operators import counts, records, relatives, variants
 from cladewise.operators.ingest import clean_sightings
-from cladewise.operators.parse import parse_relative_lines
-from cladewise.plans import sql
-from cladewise.plans.tables import load_occurrences, load_relative_lines
+from cladewise.plans import jobs, sql
+from cladewise.plans.tables import OCCURRENCES, RELATIVE_LINES, load_occurrences, table_path
 from cladewise.schema import LINEAGE_RANKS
+from cladewise.session import fresh_work_dir
 
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in sql.RANKS_SQL.split(", "))
 _PRESENT = "occurrencestatus IS DISTINCT FROM 'ABSENT'"
@@ -92,8 +92,13 @@ FROM shares LEFT JOIN pairs USING (countrycode) GROUP BY countrycode
 
 
 def curate_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records fit for counting, each once, with missing ranks filled in where that is certain."""
-    return records.curate_records(load_occurrences(spark, data_dir)).filter("reason IS NULL").drop("reason")
+    """The records fit for counting, each once, with missing ranks filled in where that is certain.
+
+    Runs the curation job, which sets the other records aside, and reads its table back.
+    """
+    work = fresh_work_dir(spark, "curate_sightings")
+    jobs.curation_job(spark, table_path(data_dir, OCCURRENCES), f"{work}/sightings", f"{work}/left_out")
+    return spark.read.parquet(f"{work}/sightings")
 
 
 CURATE_SIGHTINGS_SQL = f"""
@@ -110,9 +115,14 @@ GROUP BY gbifid HAVING count(*) = 1
 
 
 def refresh_relatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closest relatives of the current records compared with an earlier listing."""
-    now = relatives.closest_relatives(counts.species_counts(clean_sightings(load_occurrences(spark, data_dir))))
-    return reports.relative_changes(parse_relative_lines(load_relative_lines(spark, data_dir)), now)
+    """The closest relatives of the current records compared with an earlier listing.
+
+    Runs the refresh job, which also writes the new listing, and reads the changes back.
+    """
+    work = fresh_work_dir(spark, "refresh_relatives")
+    outputs = [f"{work}/{name}" for name in ("listing", "changes", "set_aside", "malformed")]
+    jobs.refresh_job(spark, table_path(data_dir, OCCURRENCES), table_path(data_dir, RELATIVE_LINES), *outputs, fmt="parquet")
+    return spark.read.parquet(outputs[1])
 
 
 REFRESH_RELATIVES_SQL = f"""

@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cladewise.functions.lineage import all_present
 from cladewise.functions.lines import format_sighting_line
 from cladewise.operators.counts import species_counts
 from cladewise.operators.ingest import clean_sightings
 from cladewise.operators.parse import count_sighting_lines, malformed_sighting_lines, parse_sighting_lines
+from cladewise.operators.records import is_absence
 from cladewise.operators.relatives import closest_relatives
 from cladewise.operators.reports import level_counts, listing_levels
 from cladewise.plans.tables import OCCURRENCES, RELATIVE_LINES, SIGHTING_LINES, table_path
@@ -48,6 +50,8 @@ from cladewise.sources.text import LINE, reject_separators
 VERSION_PREFIX = "version="
 # Versions of a published table that a running job leaves in place for readers.
 KEEP_VERSIONS = 10
+FIRSTS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("countrycode", *LINEAGE_RANKS)])
+FIRSTS_SCHEMA = FIRSTS_SCHEMA.add("gbifid", T.LongType()).add("lastinterpreted", T.TimestampType())
 LINE_SCHEMA = T.StructType([T.StructField(LINE, T.StringType(), True)])
 
 
@@ -100,8 +104,8 @@ def publish_version(table: DataFrame, table_dir: str, batch_id: int) -> None:
     table.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete version of a published table, or None.
+def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
+    """Path of the newest complete version of a published table, or None. ``before`` leaves out that batch and later ones.
 
     Lists the table folder through Hadoop's file system API, so it works on
     any storage the cluster reads (HDFS, S3, GCS, local). A version counts
@@ -116,7 +120,8 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     done = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+        earlier = before is None or name < os.path.basename(version_path(table_dir, before))
+        if status.isDirectory() and name.startswith(VERSION_PREFIX) and earlier:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 done.append(name)
     return os.path.join(table_dir, max(done)) if done else None
@@ -240,6 +245,42 @@ def start_level_counts(
     return _start(writer, checkpoint_dir, trigger)
 
 
+def start_country_firsts(
+    occurrences: DataFrame,
+    table_dir: str,
+    alerts_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Alert once when a lineage is first reported from a country, and keep the table of first reports.
+
+    The first report is the one interpreted earliest, then the one with the smallest id. Each batch
+    shrinks to one row per country and lineage, joins the table of the batch before, and is published as
+    the next version. ``first_batch`` tells in which batch a pair arrived, so the alerts of a batch are
+    the rows of its own version with its number. They go to ``batch=<number>`` under ``alerts_dir``.
+    A late record can replace a first report but never alerts again. A batch run twice starts
+    from the same earlier version and writes the same files.
+    """
+    spark = occurrences.sparkSession
+    _check_table(spark, table_dir, checkpoint_dir)
+    keys, report = ["countrycode", *LINEAGE_RANKS], ["lastinterpreted", "gbifid"]
+    reports = occurrences.filter(all_present(keys) & ~is_absence()).select(*keys, F.struct(*report).alias("report"))
+    publish = _publisher(table_dir)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        found = batch.withColumn("first_batch", F.lit(batch_id).cast("bigint"))
+        if earlier := latest_version(session, table_dir, before=batch_id):
+            known = session.read.parquet(earlier).select(*keys, F.struct(*report).alias("report"), "first_batch")
+            found = found.unionByName(known)
+        firsts = found.groupBy(*keys).agg(F.min("report").alias("report"), F.min("first_batch").alias("first_batch"))
+        publish(firsts.select(*keys, "report.gbifid", "report.lastinterpreted", "first_batch"), batch_id)
+        alerts = session.read.parquet(version_path(table_dir, batch_id)).filter(F.col("first_batch") == batch_id).drop("first_batch")
+        alerts.write.mode("overwrite").parquet(os.path.join(alerts_dir, f"batch={batch_id}"))
+
+    return _start(reports.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint_dir, trigger)
+
+
 # --------------------------------------------------------------------------
 # Queries over a data folder: run each job over every file present, then
 # return the published result.
@@ -284,6 +325,25 @@ def stream_closest_relative(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, table, RELATIVES_SCHEMA)
 
 
+def stream_country_firsts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First report of every lineage from every country, kept current while records arrive."""
+    work = fresh_work_dir(spark, "stream_country_firsts")
+    table = os.path.join(work, "firsts")
+    _await(start_country_firsts(_occurrence_stream(spark, data_dir), table, os.path.join(work, "alerts"), os.path.join(work, "checkpoint")))
+    return read_published(spark, table, FIRSTS_SCHEMA).select(FIRSTS_SCHEMA.names)
+
+
+STREAM_COUNTRY_FIRSTS_SQL = """
+SELECT countrycode, kingdom, phylum, "class", "order", family, genus, species, gbifid, lastinterpreted
+FROM (SELECT DISTINCT countrycode, kingdom, phylum, "class", "order", family, genus, species, gbifid, lastinterpreted
+      FROM occurrences WHERE occurrencestatus IS DISTINCT FROM 'ABSENT') AS reports
+WHERE countrycode IS NOT NULL AND kingdom IS NOT NULL AND phylum IS NOT NULL AND "class" IS NOT NULL
+  AND "order" IS NOT NULL AND family IS NOT NULL AND genus IS NOT NULL AND species IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY countrycode, kingdom, phylum, "class", "order", family, genus, species
+                           ORDER BY lastinterpreted, gbifid) = 1
+"""
+
+
 def stream_relative_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level counts of a relatives listing kept current as listing files arrive."""
     work = fresh_work_dir(spark, "stream_relative_reports")

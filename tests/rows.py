@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime
 import functools
 
 import duckdb
@@ -13,6 +14,8 @@ TABLES = ("occurrences", "sighting_lines", "relative_lines")
 def normalise(value):
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
+    if isinstance(value, datetime.datetime):
+        return value.timestamp()
     if isinstance(value, float):
         return round(value, 9)
     return value

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from cladewise.plans import job_queries, listing_queries, occurrence_queries, record_queries, sighting_queries
+from cladewise.plans import distribution_queries, job_queries, listing_queries, occurrence_queries, record_queries, sighting_queries
+from cladewise.streaming import jobs as streaming_jobs
 from tests.conftest import data_dir
 from tests.rows import assert_same_rows
 
-MODULES = (sighting_queries, occurrence_queries, listing_queries, job_queries, record_queries)
+MODULES = (sighting_queries, occurrence_queries, listing_queries, job_queries, record_queries, distribution_queries, streaming_jobs)
 CASES = [
     (module, constant[: -len("_SQL")].lower())
     for module in MODULES

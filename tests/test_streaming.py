@@ -7,13 +7,14 @@ import os
 import pytest
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cladewise.operators.counts import species_counts
 from cladewise.operators.ingest import clean_sightings
 from cladewise.operators.parse import parse_sighting_lines
 from cladewise.operators.relatives import closest_relatives
 from cladewise.operators.reports import level_counts, listing_levels
-from cladewise.schema import COUNTS_SCHEMA, LEVEL_COUNTS_SCHEMA, RELATIVES_SCHEMA
+from cladewise.schema import COUNTS_SCHEMA, LEVEL_COUNTS_SCHEMA, LINEAGE_RANKS, RELATIVES_SCHEMA
 from cladewise.sources.text import read_lines
 from cladewise.streaming import jobs as streaming
 from tests.conftest import data_dir
@@ -76,6 +77,28 @@ def test_relatives_follow_every_batch(spark, scratch_dir):
         assert rows_of(streaming.read_published(spark, table, RELATIVES_SCHEMA)) == rows_of(want)
 
 
+def test_first_reports_alert_once(spark, scratch_dir):
+    source = os.path.join(data_dir("sf0.01"), "occurrences.parquet")
+    staging, inbox = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "inbox")
+    os.makedirs(staging)
+    os.makedirs(inbox)
+    files = split_table(source, staging, 4)
+    table, alerts, checkpoint = (os.path.join(scratch_dir, name) for name in ("firsts", "alerts", "cp"))
+    schema = spark.read.parquet(source).schema
+    keys = ["countrycode", *LINEAGE_RANKS]
+    for upto in (1, 3, 3, 4):
+        arrive(files[::-1], inbox, upto)  # the latest records come first
+        stream = streaming.file_stream(spark, inbox, schema, "parquet", max_files_per_trigger=1)
+        streaming.start_country_firsts(stream, table, alerts, checkpoint).awaitTermination()
+        received = spark.read.parquet(*[os.path.join(inbox, f) for f in os.listdir(inbox)])
+        reports = received.filter("occurrencestatus IS DISTINCT FROM 'ABSENT'").dropna(subset=keys)
+        want = reports.groupBy(*keys).agg(F.min(F.struct("lastinterpreted", "gbifid")).alias("r")).select(*keys, "r.gbifid", "r.lastinterpreted")
+        found = streaming.read_published(spark, table, streaming.FIRSTS_SCHEMA).drop("first_batch")
+        assert rows_of(found) == rows_of(want)
+        alerted = rows_of(spark.read.parquet(alerts).select(*keys))
+        assert alerted == rows_of(want.select(*keys)) and max(alerted.values()) == 1
+
+
 def test_level_counts_of_listing_files(spark, scratch_dir):
     source = os.path.join(data_dir("sf0.01"), "relative_lines.parquet")
     staging, inbox = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "inbox")

@@ -69,3 +69,36 @@ def test_a_refused_job_leaves_nothing_behind(spark, scratch_dir):
     with pytest.raises(FileExistsError):
         jobs.reports_job(spark, source, free, taken, fmt="parquet")
     assert not os.path.exists(free)
+
+
+def test_a_line_break_in_a_parquet_line_stops_the_listing(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "relatives")
+    spark.createDataFrame([("K\tP\tC\tO\tF\tG\tx\ny",), ("K\tP\tC\tO\tF\tG\tz",)], "line string").write.parquet(source)
+    with pytest.raises(Exception, match="line break inside species"):
+        jobs.closest_relative_job(spark, source, out, fmt="parquet")
+
+
+def test_refreshed_listing_sets_unusual_names_and_lines_aside(spark, scratch_dir):
+    source, earlier = os.path.join(scratch_dir, "records"), os.path.join(scratch_dir, "earlier")
+    outputs = [os.path.join(scratch_dir, name) for name in ("listing", "changes", "set_aside", "malformed")]
+    records(spark, ["a", "a", "b", "x\ty", "old"]).filter("species != 'old'").write.parquet(source)
+    spark.createDataFrame([("b\ta\tgenus - G\t1",), ("old\t\t\t0",), ("broken",)], "line string").write.parquet(earlier)
+    jobs.refresh_job(spark, source, earlier, *outputs, fmt="parquet")
+    listing, malformed = (sorted(r[0] for r in spark.read.text(path).collect()) for path in (outputs[0], outputs[3]))
+    assert listing == ["a\tb\tgenus - G\t1", "b\ta\tgenus - G\t2"]
+    assert [r["species"] for r in spark.read.parquet(outputs[2]).collect()] == ["x\ty"]
+    assert len(malformed) == 1 and malformed[0].startswith("broken\t")
+    changes = {(r["species"], r["change"]) for r in spark.read.parquet(outputs[1]).collect()}
+    assert changes == {("a", "new_species"), ("b", "same"), ("x\ty", "new_species"), ("old", "gone_species")}
+    with pytest.raises(FileExistsError):
+        jobs.refresh_job(spark, source, earlier, *outputs, fmt="parquet")
+
+
+def test_curation_writes_every_record_once(spark, scratch_dir):
+    source, kept, left = (os.path.join(scratch_dir, name) for name in ("records", "kept", "left"))
+    rows = [(1, "K", "G", "s", "PRESENT"), (1, "K", "G", "s", "PRESENT"), (2, "K", None, "s", None), (3, "K", "G", None, None), (4, "K", "G", "s", "ABSENT"), (5, "K", None, "t", None)]
+    full = [(i, k, "P", "C", "O", "F", g, s, status) for i, k, g, s, status in rows]
+    spark.createDataFrame(full, f"gbifid long, {NAMES}, occurrencestatus string").write.parquet(source)
+    jobs.curation_job(spark, source, kept, left)
+    assert {(r["gbifid"], r["genus"], r["recovered"]) for r in spark.read.parquet(kept).collect()} == {(1, "G", False), (2, "G", True)}
+    assert {(r["gbifid"], r["reason"]) for r in spark.read.parquet(left).collect()} == {(3, "no species"), (4, "absent"), (5, "no match")}
