@@ -17,6 +17,8 @@ from cladewise.session import fresh_work_dir
 
 #: Bytes of a passage that the trigger of a phrase is chosen from.
 REACH = 192
+#: Bits for the place of a passage in its phrase, which has at most `REACH` of them.
+PLACE_BITS = 8
 #: Bytes that the rolling hash covers.
 GRAM = 8
 #: Rows of results after which a task hands them on.
@@ -151,30 +153,44 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         (F.col("times") > 1).alias("repeats"),
         ((F.col("phrases") > 1) & (place == F.col("sample"))).alias("compare"),
     )
-    found.filter("repeats or compare").write.parquet(f"{folder}/found")
+    found.filter("repeats or compare").withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     packed = rows.select("id", "part", squeezed("text").alias("bytes"))
 
     def with_spans(spans: DataFrame, how: str) -> DataFrame:
-        listed = spans.groupBy(F.col("id").alias("of"), F.col("part").alias("of_part")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+        listed = spans.groupBy(F.col("id").alias("of"), F.col("part").alias("of_part")).agg(F.collect_set(F.struct("first", "last", "number")).alias("spans"))
         return packed.join(listed, F.col("id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")), how).select("id", "part", "bytes", "spans")
 
     def hash_passages(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each passage as its phrase's number and its place there in one long, with its hash."""
+
+        def table(places: list[np.ndarray], hashes: list[np.ndarray]) -> pd.DataFrame:
+            h1, h2 = np.concatenate(hashes).T
+            return pd.DataFrame({"place": np.concatenate(places), "h1": h1, "h2": h2})
+
         for batch in batches:
-            out = Columns(["id", "part", "first", "h1", "h2"])
-            for doc, part, content, spans in batch.itertuples(index=False, name=None):
+            places, hashes, rows = [], [], 0
+            for content, spans in batch[["bytes", "spans"]].itertuples(index=False, name=None):
                 data = zstandard.decompress(content)
-                for a, b in ((s["first"], s["last"]) for s in spans):
-                    hashes = digests(data[p : p + length] for p in range(a, b + 1))
-                    out.add(doc, part, np.arange(a, b + 1), hashes[:, 0], hashes[:, 1])
-                if out.rows >= OUT_ROWS:
-                    yield out.taken()
-            yield out.taken()
-
-    starts = with_spans(found.filter("compare"), "inner").mapInPandas(hash_passages, f"id {kind}, part long, first long, h1 long, h2 long")
-    same_passage = Window.partitionBy("h1", "h2")
-    single = starts.withColumn("times", F.count("*").over(same_passage)).filter("times > 1").select("id", "part", "first", F.col("first").alias("last"))
-    whole = found.filter("repeats").select("id", "part", "first", "last")
+                for a, b, number in ((s["first"], s["last"], s["number"]) for s in spans):
+                    places.append((number << PLACE_BITS) + np.arange(b - a + 1))
+                    hashes.append(digests(data[p : p + length] for p in range(a, b + 1)))
+                    rows += b - a + 1
+                if rows >= OUT_ROWS:
+                    yield table(places, hashes)
+                    places, hashes, rows = [], [], 0
+            if rows:
+                yield table(places, hashes)
+
+    starts = with_spans(found.filter("compare"), "inner").mapInPandas(hash_passages, "place long, h1 long, h2 long")
+    repeated = starts.withColumn("times", F.count("*").over(Window.partitionBy("h1", "h2"))).filter("times > 1")
+    at = F.col("first") + F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)
+    single = (
+        repeated.select("place", F.shiftright("place", PLACE_BITS).alias("number"))
+        .join(found.filter("compare"), "number")
+        .select("id", "part", at.alias("first"), at.alias("last"), "number")
+    )
+    whole = found.filter("repeats").select("id", "part", "first", "last", "number")
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
