@@ -12,6 +12,9 @@ from pyspark.sql.types import StringType
 from cladewise.llm.words import whole_text
 from cladewise.session import fresh_work_dir
 
+#: Digests of repeated texts up to which they go to every executor: about 100 bytes each.
+SMALL_ROWS = 500_000
+
 #: Spark's state store that keeps its entries on disk.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -76,8 +79,8 @@ def first_copies(rows: DataFrame, folder: str, files_per_batch: int = 1000) -> D
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group texts that are equal after lower-casing A-Z, and keep the row with the largest id.
 
-    Digests find the groups. Then the full bytes of every group are compared: its smallest and its
-    largest text must be equal. Two texts with one digest would stop the job.
+    Digests find the groups. Where a digest occurs more than once, the full bytes are compared: the
+    smallest and the largest text of the group must be equal. Two texts with one digest would stop the job.
 
     A null text counts as empty. A null id is smaller than any other. Rows that repeat the largest
     id with the same text are all marked as kept. An empty table gives no rows. Other columns are
@@ -94,12 +97,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     else:
         entries = first_copies(rows, folder)
         rows = spark.read.parquet(f"{folder}/rows")
-        whole = docs.select(text_digest(text).alias("digest"), lower_ascii(text).alias("whole"))
+    entries.write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    repeated = groups.filter("group_size > 1").select("digest")
+    if n := repeated.count():
+        hits = docs.select(text_digest(text).alias("digest"), text.alias("whole")).join(F.broadcast(repeated) if n <= SMALL_ROWS else repeated, "digest")
+        whole = hits.select("digest", lower_ascii("whole").alias("whole"))
         mixed = whole.groupBy("digest").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).filter("a != b")
         if clash := mixed.select("digest").head(1):
             raise ValueError(f"different texts share the SHA-256 digest {clash[0][0]}")
-    entries.write.parquet(f"{folder}/groups")
-    groups = spark.read.parquet(f"{folder}/groups")
     return rows.join(groups, "digest").select(
         F.col("id").alias(id_col),
         F.col("keep.id").alias("keep_id"),

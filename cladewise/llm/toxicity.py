@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StringType
 
-from cladewise.llm.words import whole_text
+from cladewise.llm.words import free_memory, whole_text
 
 #: Most letters that a subsequence of three letters may stretch over, and the weight of each.
 SPAN, DECAY = 6, 0.6
@@ -201,9 +202,13 @@ class ToxicityModel:
         """The score of each whole text, from 0 to 1. A null text counts as empty."""
 
         @F.pandas_udf(DoubleType())
-        def scores(texts: pd.Series) -> pd.Series:
-            margin = self.landmarks.features(texts.tolist()) @ self.weights + self.bias
-            return pd.Series(1 / (1 + np.exp(-3 * margin)), dtype="float64")
+        def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                margin = self.landmarks.features(texts.tolist()) @ self.weights + self.bias
+                texts = None
+                yield pd.Series(1 / (1 + np.exp(-3 * margin)), dtype="float64")
+            self.landmarks.known.clear()
+            free_memory()
 
         return scores(whole_text(text))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +26,11 @@ def word_count(text: Column) -> Column:
 def word_array(text: Column) -> Column:
     """The words in order."""
     return F.array_remove(F.split(text, f"{BLANKS}+"), "")
+
+
+def free_memory() -> None:
+    """Give freed memory back to the system, so that a Python worker kept for later tasks does not hold it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
