@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cladewise.llm.words import whole_text
-from cladewise.session import fresh_work_dir
+from cladewise.session import fresh_work_dir, session_settings
 
 #: Bytes of a passage that the trigger of a phrase is chosen from.
 REACH = 192
@@ -21,6 +21,8 @@ REACH = 192
 PLACE_BITS = 8
 #: Bytes that the rolling hash covers.
 GRAM = 8
+#: Shuffled files go as soon as the table that they were made for is written.
+TIDY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 #: Rows of results after which a task hands them on.
 OUT_ROWS = 1 << 18
 
@@ -153,7 +155,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         (F.col("times") > 1).alias("repeats"),
         ((F.col("phrases") > 1) & (place == F.col("sample"))).alias("compare"),
     )
-    found.filter("repeats or compare").withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{folder}/found")
+    with session_settings(spark, TIDY):
+        found.filter("repeats or compare").withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     packed = rows.select("id", "part", squeezed("text").alias("bytes"))
 
@@ -190,6 +193,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         .join(found.filter("compare"), "number")
         .select("id", "part", at.alias("first"), at.alias("last"), "number")
     )
+    with session_settings(spark, TIDY):
+        single.write.parquet(f"{folder}/single")
+    single = spark.read.parquet(f"{folder}/single")
     whole = found.filter("repeats").select("id", "part", "first", "last", "number")
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
