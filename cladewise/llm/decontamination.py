@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cladewise.llm.words import whole_text
+from cladewise.llm.words import lower_ascii, whole_text
 from cladewise.session import fresh_work_dir
 
 #: Words of the grams that fingerprints are chosen from.
@@ -21,9 +19,7 @@ BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def word_hashes(text: Column) -> Column:
     """A 64-bit hash of each word of the text, with A-Z read as a-z."""
-    plain = F.octet_length(text) == F.char_length(text)
-    lower = F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.transform(F.array_remove(F.split(lower, BETWEEN), ""), lambda word: F.xxhash64(word))
+    return F.transform(F.array_remove(F.split(lower_ascii(text), BETWEEN), ""), lambda word: F.xxhash64(word))
 
 
 def fingerprinted(rows: DataFrame, length: int) -> DataFrame:

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from cladewise.llm.words import whole_text
+from cladewise.llm.words import lower_ascii, whole_text
 from cladewise.session import fresh_work_dir
 
 #: Digests of repeated texts up to which they go to every executor: about 100 bytes each.
@@ -27,16 +23,9 @@ DISK_STATE = {
 }
 
 
-@F.pandas_udf(StringType())
-def lower_ascii(texts: pd.Series) -> pd.Series:
-    """The text with A-Z in lower case and every other character as it is."""
-    return texts.map(lambda text: text.encode().lower().decode())
-
-
-@F.pandas_udf(StringType())
-def text_digest(texts: pd.Series) -> pd.Series:
+def text_digest(text: Column) -> Column:
     """SHA-256 of the text's UTF-8 bytes, with A-Z in lower case."""
-    return texts.map(lambda text: hashlib.sha256(text.encode().lower()).hexdigest())
+    return F.sha2(lower_ascii(text), 256)
 
 
 def first_copies(rows: DataFrame, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -102,7 +91,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     repeated = groups.filter("group_size > 1").select("digest")
     if n := repeated.count():
         hits = docs.select(text_digest(text).alias("digest"), text.alias("whole")).join(F.broadcast(repeated) if n <= SMALL_ROWS else repeated, "digest")
-        whole = hits.select("digest", lower_ascii("whole").alias("whole"))
+        whole = hits.select("digest", lower_ascii(F.col("whole")).alias("whole"))
         mixed = whole.groupBy("digest").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).filter("a != b")
         if clash := mixed.select("digest").head(1):
             raise ValueError(f"different texts share the SHA-256 digest {clash[0][0]}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import string
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,6 +19,12 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and every other character as it is."""
+    plain = F.octet_length(text) == F.char_length(text)  # then the quicker function does the same
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def word_count(text: Column) -> Column:
     """Number of words as a long."""
     return F.regexp_count(text, F.lit(WORD)).cast("long")
