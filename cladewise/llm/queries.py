@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cladewise.llm import clustering, decontamination, exact_dedup, mixing, packing, quality, repeats, simhash, token_counts, toxicity, warc
+from cladewise.llm import clustering, decontamination, exact_dedup, mixing, packing, quality, repeats, secret_labels, secrets, simhash, token_counts, toxicity, warc
 from cladewise.session import fresh_work_dir
 
 
@@ -26,6 +26,13 @@ def held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every secret-like string of the documents with the verdict of a filter trained on them."""
+    docs = table(spark, folder, "documents")
+    model = secrets.train_secret_filter(secret_labels.labelled_findings(docs))
+    return secrets.scan_secrets(docs, model, path_col="source")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as training sequences of 1024 tokens, a row per piece of a document."""
     pieces = packing.pack(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), size=1024, end_id=0)

@@ -46,7 +46,7 @@ DICTIONARY = (
 TELLING = "password|passwd|passphrase|pwd|secret|token|api.?key|access.?key|auth|bearer|credential|private"
 HARMLESS = "commit|revision|sha-?\\d|md5|hash|checksum|digest|etag|uuid|guid|order|invoice|phone|card|isbn|serial|build"
 
-FEATURES = ["size", "transitions", "digits", "capitals", "dictionary", "path", "test_file", "telling", "harmless", "assigned", "named", "known", "signs"]
+FEATURES = ["size", "transitions", "digits", "capitals", "dictionary", "path", "test_file", "telling", "harmless", "assigned", "signs"]
 
 
 def assigned_values(texts: DataFrame) -> DataFrame:
@@ -129,8 +129,6 @@ def with_features(found: DataFrame) -> DataFrame:
         "telling": flag(around.rlike(TELLING)),
         "harmless": flag(around.rlike(HARMLESS)),
         "assigned": flag(F.col("before").rlike(r"[=:]\s*[\"']?$")),
-        "named": flag(F.col("before").rlike(ASSIGNMENT + "[\"']?$")),
-        "known": flag(value.rlike(KNOWN)),
         "signs": share(r"[^\p{L}0-9]"),
     }
     return found.withColumns(numbers)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cladewise.llm.words import whole_text
 from cladewise.operators.components import components
+from cladewise.operators.skew import skew_join
 from cladewise.session import fresh_work_dir
 
 #: Shingles hashed at once, whatever the length of the text.
@@ -151,7 +152,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
     found = components(near_links(distinct, distance), f"{folder}/components")
     rooted = distinct.join(found, F.col("print") == F.col("node"), "left").select("print", "least", F.coalesce("root", "print").alias("root"))
     roots = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    rooted.join(roots, "root").select("print", "component_id").write.parquet(f"{folder}/groups")
+    # One component may hold a large part of all fingerprints.
+    skew_join(rooted, roots, ["root"]).select("print", "component_id").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     return prints.join(groups, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"

@@ -11,10 +11,11 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.llm.words import whole_text
+from cladewise.operators.skew import skew_join
 
 #: Smallest payload that later copies may refer to.
 LEAST_SHARED = 100
@@ -29,6 +30,18 @@ INDEX = "id string, url string, digest string, record_type string, archive strin
 RECORD = "id string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload string"
 
 
+def stored_at(spark: SparkSession, folder: str) -> str:
+    """The folder as `pyarrow` names it, on the store that Spark itself uses for it.
+
+    A path without a scheme belongs to the session's default store, which on a cluster is seldom the
+    local disk. `s3a` and `s3n` are Hadoop's names for S3.
+    """
+    if not re.match(r"[A-Za-z][\w+.\-]*:", folder):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub("^file:/+", "/", re.sub("^s3[an]:", "s3:", folder))
+
+
 def _record(page: str | None, url: str | None, html: str, digest: str, refers_to: str | None) -> bytes:
     """One record in a gzip member of its own. A revisit keeps the HTTP header and no payload."""
     payload = html.encode()
@@ -67,7 +80,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     Of pages with equal payloads of at least `LEAST_SHARED` bytes, the one with the smallest id is
     a response and the others revisit it. Every task writes a file of its own; only the files of
     tasks that succeeded are in the index, so a task that runs again does no harm. `folder` is new
-    and may be on any store that `pyarrow` can write to.
+    and may be on any store that both Spark and `pyarrow` can write to.
 
     A null page is an empty payload. Rows that repeat the smallest id are responses too; a null id
     never takes part in sharing. Other columns are not kept.
@@ -76,16 +89,19 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), html.alias("html"), F.sha2(html, 256).alias("digest"))
     first = (
         rows.filter((F.octet_length("html") >= LEAST_SHARED) & F.col("id").isNotNull())
-        .groupBy(F.col("digest").alias("first_digest"))
+        .groupBy("digest")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .filter("copies > 1")
     )
-    linked = rows.join(first, F.col("digest") == F.col("first_digest"), "left").select(
+    # A payload may be shared by a large part of all pages.
+    linked = skew_join(rows, first, ["digest"], "left").select(
         F.col("id").cast("string"), "url", "html", "digest", F.when(F.col("id") > F.col("first_id"), F.col("first_id").cast("string")).alias("refers_to")
     )
 
+    place = stored_at(pages.sparkSession, folder)
+
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+        store, root = fs.FileSystem.from_uri(place)
         store.create_dir(root)
         name = f"pages-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
         offset = 0
@@ -122,8 +138,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     An empty index gives no rows.
     """
 
+    place = stored_at(index.sparkSession, folder)
+
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+        store, root = fs.FileSystem.from_uri(place)
         for batch in batches:
             for archive, rows in batch.groupby("archive", sort=False):
                 offsets, lengths = rows["offset"].tolist(), rows["length"].tolist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import hashlib
 import itertools
@@ -14,7 +15,8 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from cladewise.llm import exact_dedup, mixing, packing, quality, queries, repeats, secrets, simhash, token_counts, tokenizers, toxicity, warc
+from cladewise.llm import exact_dedup, mixing, packing, quality, queries, repeats, secret_labels, secrets, simhash, token_counts, tokenizers, toxicity, warc
+from tests.conftest import data_dir
 
 COLUMNS = "doc_id long, text string, source string, digest string, size long, id string"
 WORDS = "the river runs along old stones and green hills while people walk under tall trees near bright water".split()
@@ -177,6 +179,19 @@ def test_archives_round_trip(spark, scratch_dir, texts):
     assert warc.read_records(index.limit(0), scratch_dir).count() == 0
 
 
+def test_archives_are_on_the_store_that_spark_uses(spark):
+    places = {"/data/x y": "/data/x y", "file:/data/x": "/data/x", "file:///data/x": "/data/x", "s3a://pages/x": "s3://pages/x", "hdfs://name:8020/x": "hdfs://name:8020/x"}
+    assert {p: warc.stored_at(spark, p) for p in places} == places
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    before = settings.get("fs.defaultFS")
+    settings.set("fs.defaultFS", "viewfs://shared/")
+    settings.set("fs.viewfs.mounttable.shared.link./data", "file:///tmp")
+    try:
+        assert warc.stored_at(spark, "/data/x") == "viewfs://shared/data/x"
+    finally:
+        settings.set("fs.defaultFS", before)
+
+
 def test_quality_counts(docs, texts, empty):
     for r in quality.quality_verdicts(docs).collect():
         text = texts[r.doc_id] or ""
@@ -244,6 +259,44 @@ def test_secret_filter(spark):
     assert all(r.value == text(1000 + r.doc_id)[r.start : r.start + 40] for r in rows)
 
 
+@pytest.fixture(scope="module")
+def secret_filter(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    return secrets.train_secret_filter(secret_labels.labelled_findings(docs))
+
+
+def found_among(spark, model, texts: list[str]) -> set[int]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in secrets.scan_secrets(docs, model).filter("is_secret").collect()}
+
+
+def test_filter_accepts_secrets_in_any_case_and_form(spark, secret_filter):
+    code = hashlib.sha1(b"made up").hexdigest()
+    # Made-up secrets, then harmless texts.
+    secret = [
+        f'A,!! TOKEN = "{code.upper()}"!! B',
+        f'so token = "{code}" it is',
+        "GITHUB=ghp_a8Kd02mXq7Lw5Zr91TbVn3YcPe6HsUj4Gf0D",
+        f'api_key: "{code[:32]}"',
+        "PASSWORD=hT5kw92LmQ",
+        "password=Tr0ub4dor&3",
+    ]
+    harmless = [f"see commit {code} there", "call 4929123412341234 now", "password: required", "sha256: " + code]
+    assert found_among(spark, secret_filter, secret + harmless) == set(range(len(secret)))
+
+
+def test_filter_on_forms_it_never_learned_from(spark, secret_filter):
+    # Made-up findings: none of these forms is among the training findings.
+    letters = lambda i, n: (base64.b64encode(hashlib.sha512(str(i).encode()).digest()).decode().translate(str.maketrans("+/=", "xYz")))[:n]
+    secret = ["Authorization: Bearer {}", "mysql --pwd={} --host db", "AWS_SECRET_ACCESS_KEY={}", "xoxb-12345678-{}", "credentials: {}"]
+    harmless = ["etag {} in the cache", "build {} passed", "see /docs/pages/{}.html", "the invoice {} is paid", "uuid {} of the row"]
+    texts = [form.format(letters(i, 30 + i % 9)) for i in range(20) for form in secret]
+    clean = [form.format(hashlib.md5(str(i).encode()).hexdigest()) for i in range(20) for form in harmless]
+    found = found_among(spark, secret_filter, texts + clean)
+    caught = len([i for i in found if i < len(texts)])
+    assert caught >= 0.9 * len(texts) and len(found) - caught <= 0.1 * len(clean)
+
+
 def test_secret_candidates_hold_whole_assigned_values(spark):
     # Made-up passwords and keys.
     values = {
