@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cladewise.functions.lineage import all_present
-from cladewise.operators import linkage, places, records, sketches, variants
+from cladewise.operators import areas, linkage, places, records, sketches, variants
 from cladewise.plans import sql
 from cladewise.plans.tables import load_occurrences
 from cladewise.schema import LINEAGE_RANKS
@@ -26,6 +26,11 @@ def species_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.species_ranges(load_occurrences(spark, data_dir))
 
 
+def priority_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty one-degree cells that together protect the most species, in the order of what each adds."""
+    return areas.priority_areas(load_occurrences(spark, data_dir))
+
+
 def latitude_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Southern edge, middle and northern edge of each lineage's sightings by decade."""
     return places.latitude_shifts(load_occurrences(spark, data_dir))

@@ -12,7 +12,7 @@ import unicodedata
 import pyarrow.parquet as pq
 import pytest
 
-from cladewise.operators import places
+from cladewise.operators import areas, places
 from cladewise.operators.variants import misspelt_names
 from cladewise.plans import distribution_queries as queries
 from cladewise.schema import LINEAGE_RANKS
@@ -52,6 +52,35 @@ def brute_outliers(lineages: dict[tuple, list[dict]], reach: float = 1000) -> di
     return far
 
 
+def greedy_areas(lineages: dict[tuple, list[dict]], most: int) -> list[tuple]:
+    cells = collections.defaultdict(set)
+    for lineage, rows in lineages.items():
+        for r in rows:
+            cells[math.floor(r["decimallatitude"]), math.floor(r["decimallongitude"])].add(lineage)
+    steps, covered = [], set()
+    while len(steps) < most and len(covered) < len(lineages):
+        best = min(cells, key=lambda c: (-len(cells[c] - covered), c))
+        new = len(cells[best] - covered)
+        covered |= cells[best]
+        steps.append((len(steps) + 1, *best, new, len(covered)))
+    return steps
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_areas_against_a_greedy_choice_over_sets(spark, folder):
+    got = [tuple(r) for r in queries.priority_areas(spark, data_dir(folder)).collect()]
+    assert got and got == greedy_areas(placed(records(folder), zero=False), 50)
+
+
+def test_areas_end_when_every_lineage_is_covered(spark):
+    # Made-up sightings: at the edges of the map, without a place, and an absence.
+    places_of = [("a", 90.0, 180.0, "PRESENT"), ("b", -90.0, -180.0, "PRESENT"), ("c", None, 1.0, "PRESENT"), ("d", 5.0, 5.0, "ABSENT"), ("b", 90.0, 180.0, "PRESENT")]
+    rows = [(i, *["x"] * 6, name, lat, lon, status) for i, (name, lat, lon, status) in enumerate(places_of)]
+    table = spark.createDataFrame(rows, f"gbifid long, {NAMES}, decimallatitude double, decimallongitude double, occurrencestatus string")
+    assert [tuple(r) for r in areas.priority_areas(table).collect()] == [(1, 90, 180, 2, 2)]
+    assert areas.priority_areas(table.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_outliers_against_all_distances(spark, folder):
     want = brute_outliers(placed(records(folder), zero=True))
