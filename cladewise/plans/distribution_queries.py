@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cladewise.functions.lineage import all_present
-from cladewise.operators import areas, linkage, places, records, sketches, variants
+from cladewise.operators import areas, associations, linkage, places, records, sketches, variants
 from cladewise.plans import sql
 from cladewise.plans.tables import load_occurrences
 from cladewise.schema import LINEAGE_RANKS
@@ -97,3 +97,26 @@ SELECT a.countrycode AS country_a, b.countrycode AS country_b, coalesce(p.n, 0)
        a.n + b.n - coalesce(p.n, 0) AS combined, coalesce(p.n, 0) / (a.n + b.n - coalesce(p.n, 0)) AS similarity
 FROM sizes a JOIN sizes b ON a.countrycode < b.countrycode LEFT JOIN pairs p ON p.a = a.countrycode AND p.b = b.countrycode
 """
+
+
+def species_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species sighted in the same one-degree cells, with how much more or less often than by chance."""
+    return associations.species_associations(load_occurrences(spark, data_dir))
+
+
+_OTHER = [c.strip('"') for c in sql.RANKS_SQL.split(", ")]
+SPECIES_ASSOCIATIONS_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT ({sql.RANKS_SQL}) AS lineage, {sql.RANKS_SQL}, floor(decimallatitude) AS lat, floor(decimallongitude) AS lon
+  FROM occurrences WHERE {_SIGHTED} AND decimallatitude BETWEEN -90 AND 90 AND decimallongitude BETWEEN -180 AND 180
+    AND NOT (decimallatitude = 0 AND decimallongitude = 0)
+),
+total AS (SELECT count(DISTINCT (lat, lon)) AS n FROM seen),
+sizes AS (SELECT lineage, {sql.RANKS_SQL}, count(*) AS cells FROM seen GROUP BY ALL),
+pairs AS (
+  SELECT a.lineage AS one, b.lineage AS two, count(*) AS shared FROM seen a JOIN seen b USING (lat, lon) WHERE a.lineage < b.lineage GROUP BY ALL
+)
+SELECT {", ".join(f'a."{c}"' for c in _OTHER)}, {", ".join(f'b."{c}" AS other_{c}' for c in _OTHER)},
+       a.cells, b.cells AS other_cells, shared AS shared_cells, shared * n / (a.cells * b.cells) AS ratio
+FROM pairs JOIN sizes a ON a.lineage = one JOIN sizes b ON b.lineage = two CROSS JOIN total WHERE shared * 1000 >= n
+"""

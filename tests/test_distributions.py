@@ -12,7 +12,7 @@ import unicodedata
 import pyarrow.parquet as pq
 import pytest
 
-from cladewise.operators import areas, places
+from cladewise.operators import areas, associations, places
 from cladewise.operators.variants import misspelt_names
 from cladewise.plans import distribution_queries as queries
 from cladewise.schema import LINEAGE_RANKS
@@ -81,6 +81,27 @@ def test_areas_end_when_every_lineage_is_covered(spark):
     assert areas.priority_areas(table.limit(0)).count() == 0
 
 
+def test_associations_over_many_blocks(spark, monkeypatch):
+    # Made-up sightings: blocks of three lineages and batches of two cells.
+    monkeypatch.setattr(associations, "BLOCK", 3)
+    monkeypatch.setattr(associations, "CELLS", 2)
+    rng = random.Random(4)
+    seen = {(name, rng.randrange(-5, 5), rng.randrange(-180, -176)) for name in "abcdefghijklmnop" for _ in range(rng.choice([1, 5, 30]))}
+    rows = [(i, *["x"] * 6, name, lat + 0.5, lon + 0.0, None) for i, (name, lat, lon) in enumerate(sorted(seen) * 2)]
+    table = spark.createDataFrame(rows, f"gbifid long, {NAMES}, decimallatitude double, decimallongitude double, occurrencestatus string")
+    cells = collections.defaultdict(set)
+    for name, *cell in seen:
+        cells[name].add(tuple(cell))
+    total = len(set.union(*cells.values()))
+    want = {(a, b, len(cells[a]), len(cells[b]), len(cells[a] & cells[b])) for a, b in itertools.combinations(sorted(cells), 2)}
+    want = {w for w in want if w[4] * 8 >= total}
+    got = associations.species_associations(table, one_in=8).collect()
+    assert len(want) > 5 and len(got) == len(want)
+    assert {(r["species"], r["other_species"], r["cells"], r["other_cells"], r["shared_cells"]) for r in got} == want
+    assert all(r["ratio"] == pytest.approx(r["shared_cells"] * total / r["cells"] / r["other_cells"]) for r in got)
+    assert associations.species_associations(table.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_outliers_against_all_distances(spark, folder):
     want = brute_outliers(placed(records(folder), zero=True))
