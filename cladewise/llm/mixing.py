@@ -120,7 +120,8 @@ def mix(
     sizes = spark.read.parquet(f"{folder}/sizes")
     sources = sizes.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    hashed = F.xxhash64(F.lit("mix"), "id")
+    # With the size, rows without an id do not all meet in one group.
+    hashed = F.xxhash64(F.lit("mix"), "id", "size", *extra)
     units = (
         sizes.drop("source")
         .join(source_targets(sources, weights, most), "source_key")

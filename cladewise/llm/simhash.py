@@ -40,15 +40,14 @@ def fingerprint(text: str, shingle: int = 4, seed: int = 42) -> int:
 
 
 def segments(distance: int) -> list[tuple[int, int]]:
-    """Bit masks of the fingerprint's segments, each with the radius to search in it.
+    """Bit masks of the fingerprint's two halves, each with the radius to file fingerprints in.
 
-    With three segments, two fingerprints at most `distance` apart differ in one of them by no more
-    than its radius: the radii add up, with one more for each segment, to over `distance`.
+    Two fingerprints at most `distance` apart differ by at most half of it in one half, or by less than
+    half in the other. Both are filed under every value within half of that reach, so they meet at a
+    value between their own. A half has four billion values, which keeps groups small in any corpus.
     """
-    edges, parts = [0, 22, 43, 64], 3
-    spare = distance - parts + 1
-    radii = [max(0, -(-(spare - i) // parts)) if spare > i else 0 for i in range(parts)]
-    return [((1 << high) - (1 << low), r) for low, high, r in zip(edges, edges[1:], radii, strict=False)]
+    reaches = [distance // 2, max(0, distance - 1) // 2]
+    return [(mask, -(-reach // 2)) for mask, reach in zip([(1 << 32) - 1, (1 << 64) - (1 << 32)], reaches, strict=True)]
 
 
 def ball(mask: int, radius: int) -> list[int]:
@@ -95,8 +94,8 @@ def linked(keys: np.ndarray, prints: np.ndarray, distance: int) -> list[np.ndarr
 def near_links(prints: DataFrame, distance: int) -> DataFrame:
     """Links between distinct fingerprints (`print`, a long) that join all those within `distance` bits.
 
-    Each fingerprint is filed under its segments, and looked for under every change of a segment
-    within its radius. Where two meet, all 64 bits are compared.
+    Each fingerprint is filed under every change of a segment within its radius. Where two meet, all
+    64 bits are compared.
     """
     places = [
         F.struct(F.lit(i).alias("segment"), F.col("print").bitwiseAND(F.lit(signed(mask))).bitwiseXOR(F.lit(signed(change))).alias("value"))

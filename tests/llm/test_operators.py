@@ -116,7 +116,8 @@ def test_near_copies_against_all_pairs(docs, texts, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-def test_links_join_every_pair_within_reach(spark, scratch_dir):
+@pytest.mark.parametrize("distance", [1, 3, 4, 6])
+def test_links_join_every_pair_within_reach(spark, scratch_dir, distance):
     rng = random.Random(3)
     centres = [rng.getrandbits(64) for _ in range(30)]
     prints = sorted({c ^ sum({1 << rng.randrange(64) for _ in range(rng.randrange(7))}) for c in centres for _ in range(25)})
@@ -125,10 +126,10 @@ def test_links_join_every_pair_within_reach(spark, scratch_dir):
     while changed:
         changed = False
         for a in prints:
-            low = min(root[b] for b in prints if (a ^ b).bit_count() <= 4)
+            low = min(root[b] for b in prints if (a ^ b).bit_count() <= distance)
             changed, root[a] = changed or low != root[a], low
     df = spark.createDataFrame([(simhash.signed(p),) for p in prints], "print long")
-    found = {r.node: r.root for r in simhash.components(simhash.near_links(df, 4), os.path.join(scratch_dir, "c")).collect()}
+    found = {r.node: r.root for r in simhash.components(simhash.near_links(df, distance), os.path.join(scratch_dir, "c")).collect()}
     groups = lambda of: {frozenset(p for p in prints if of(p) == r) for r in {of(p) for p in prints}}
     assert groups(lambda p: found.get(simhash.signed(p), simhash.signed(p))) == groups(root.get)
 
