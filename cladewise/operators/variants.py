@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from cladewise.schema import LINEAGE_RANKS
+from cladewise.session import fresh_work_dir
 
 #: Runs of characters with the Unicode property White_Space.
 SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -78,20 +79,30 @@ def misspelt_names(records: DataFrame, times: int = 10, most: int = 2, root: str
     letters, so they meet in an index by these shorter forms, and only names that meet are compared. The likely
     name is the nearest, then the most sighted, then the smallest.
 
+    A name of 17 letters has 154 forms. The index therefore holds only hashes and numbers, and both of its
+    sides are sorted and merged: it is far larger than the table of names that Spark judges its size by.
+
     Columns: ``kingdom``, ``species``, ``sightings``, ``likely_species``, ``likely_sightings``, ``distance``.
     """
+    spark, folder = records.sparkSession, fresh_work_dir(records.sparkSession, "names")
     names = records.groupBy(root, leaf).agg(F.count(F.lit(1)).alias("n")).withColumn("letters", only_letters(leaf))
     common = F.min(F.struct((-F.col("n")).alias("n"), F.col(leaf).alias("name")))["name"]
-    spellings = names.groupBy(root, "letters").agg(F.sum("n").alias("n"), common.alias("name"))
-    index = spellings.withColumn("form", F.explode(without_letters(F.col("letters"), most)))
-    likely = index.filter(F.col("n") >= times).select(
-        F.col(root).alias("_root"), F.col("form").alias("_form"), F.col("letters").alias("_letters"), F.col("n").alias("_n"), F.col("name").alias("_name")
-    )
+    spellings = names.groupBy(F.col(root).alias("root"), "letters").agg(F.sum("n").alias("n"), common.alias("name"))
+    spellings.withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{folder}/spellings")
+    spellings = spark.read.parquet(f"{folder}/spellings")
+    others = spellings.select(*[F.col(c).alias(f"_{c}") for c in spellings.columns])
+
+    # Few bytes of names make many forms, so they are dealt out to all tasks first.
+    dealt = spellings.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "number")
+    index = dealt.select("number", "n", "root", F.explode(without_letters(F.col("letters"), most)).alias("form")).select("number", "n", F.xxhash64("root", "form").alias("form"))
+    likely = index.filter(F.col("n") >= times).select(F.col("form").alias("_form"), F.col("number").alias("_number"), F.col("n").alias("_n"))
+    met = index.hint("merge").join(likely, (F.col("form") == F.col("_form")) & (F.col("_n") >= times * F.col("n"))).select("number", "_number").distinct()
+
     # Words of more letters than `most` apart never meet within the distance, so the comparison may stop there.
     distance = F.levenshtein("letters", "_letters", most)
-    met = index.join(likely, (F.col(root) == F.col("_root")) & (F.col("form") == F.col("_form")) & (F.col("_n") >= times * F.col("n")))
-    near = met.withColumn("distance", distance).filter(F.col("distance").between(1, most))
+    pairs = met.join(spellings, "number").join(others, "_number").filter(F.col("root") == F.col("_root"))
+    near = pairs.withColumn("distance", distance).filter(F.col("distance").between(1, most))
     best = F.min(F.struct("distance", (-F.col("_n")).alias("less"), "_letters", "_name")).alias("best")
-    return near.groupBy(root, "letters", F.col("name").alias(leaf), F.col("n").alias("sightings")).agg(best).select(
+    return near.groupBy("number", F.col("root").alias(root), F.col("name").alias(leaf), F.col("n").alias("sightings")).agg(best).select(
         root, leaf, "sightings", F.col("best._name").alias("likely_species"), (-F.col("best.less")).alias("likely_sightings"), "best.distance"
     )

@@ -220,3 +220,12 @@ def test_misspelt_names_against_all_pairs(spark):
             want.add((root, verbatim[root, word][1], n, verbatim[root, other][1], -less, distance))
     got = misspelt_names(spark.createDataFrame(rows, "kingdom string, species string"))
     assert len(want) > 20 and set(map(tuple, got.collect())) == want
+
+
+def test_the_index_of_misspelt_names_is_never_broadcast(spark):
+    rows = [("P", "felis catus")] * 20 + [("P", "felis cattus")]
+    found = misspelt_names(spark.createDataFrame(rows, "kingdom string, species string"))
+    assert [tuple(r) for r in found.collect()] == [("P", "felis cattus", 1, "felis catus", 20, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    joins = [line for line in plan.splitlines() if "Join" in line and "form#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
