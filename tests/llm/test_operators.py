@@ -11,8 +11,10 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
+import zstandard
 
 import corpus_pipeline
 from cladewise.llm import exact_dedup, mixing, packing, quality, queries, repeats, secret_labels, secrets, simhash, token_counts, tokenizers, toxicity, warc
@@ -147,6 +149,17 @@ def test_repeats_against_all_passages(docs, texts, empty):
     assert repeats.remove_repeats(empty, length).count() == 0
 
 
+def test_texts_are_handed_on_in_small_parts():
+    text = random.Random(1).randbytes(1 << 20)
+    first = np.array([0, 10, 1000])
+    rows = [(i, zstandard.compress(text), *((first, first + 5) if i % 2 else (None, None))) for i in range(20)]
+    parts = list(repeats.cut_passages([pd.DataFrame(rows, columns=["id", "bytes", "first", "last"])], 400))
+    assert max(sum(map(len, part["kept"])) for part in parts) <= 5 << 20
+    got = pd.concat(parts)
+    assert list(got["id"]) == list(range(20)) and set(got["n_bytes"]) == {1 << 20}
+    assert list(got["kept"]) == [text[415:1000] + text[1405:] if i % 2 else text for i in range(20)]
+
+
 def test_mix_meets_its_targets(spark, docs, texts, empty):
     rows = mixing.mix(docs).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len((t or "").encode().split()) for i, t in texts.items()}
