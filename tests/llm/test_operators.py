@@ -249,6 +249,13 @@ def brute_kernel(a: str, b: str) -> float:
     return sum(x * q.get(key, 0) for key, x in p.items()) / norm if norm else 0.0
 
 
+def test_only_words_near_one_landmark_are_compared_in_full():
+    landmarks = toxicity.Landmarks(["nitwit", "blockhead", "dunce", "clod", "witless"])
+    words = ["blockheads", "nitwits", "dunces", "witblockdun", "blonitclodwi", "window", "headwit"]
+    alike = landmarks.similarities(words).max(axis=1)
+    assert [words[i] for i in landmarks.close(words)] == [w for w, value in zip(words, alike, strict=True) if value >= toxicity.FLOOR]
+
+
 def test_kernel_against_all_subsequences(monkeypatch):
     # Made-up words around mild insults.
     landmarks = ["nitwit", "blockhead", "dunce"]
