@@ -41,12 +41,49 @@ def related_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.related_records(load_occurrences(spark, data_dir))
 
 
+RELATED_RECORDS_SQL = f"""
+WITH RECURSIVE records AS (
+  SELECT DISTINCT gbifid, datasetkey, {sql.RANKS_SQL}, nullif(institutioncode, '') AS institution, nullif(catalognumber, '') AS number,
+         nullif(recordedby, '') AS observer, eventdate::DATE AS day
+  FROM occurrences WHERE occurrencestatus IS DISTINCT FROM 'ABSENT'
+),
+links AS (
+  SELECT a.gbifid AS one, b.gbifid AS two FROM records a JOIN records b USING (institution, number, kingdom) WHERE a.datasetkey <> b.datasetkey
+  UNION
+  SELECT a.gbifid, b.gbifid FROM records a JOIN records b USING (observer, day, {sql.RANKS_SQL}) WHERE a.datasetkey <> b.datasetkey
+),
+reached AS (SELECT one, two FROM links UNION SELECT r.one, l.two FROM reached r JOIN links l ON r.two = l.one)
+SELECT one AS gbifid, min(two) AS group_id, count(DISTINCT two) AS records, count(DISTINCT datasetkey) AS datasets
+FROM reached JOIN records ON records.gbifid = two GROUP BY one
+"""
+
+
 def misspelt_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rare species names that are probably misspellings of a much more common one."""
     sighted = load_occurrences(spark, data_dir).filter(all_present(LINEAGE_RANKS) & ~records.is_absence())
     return variants.misspelt_names(sighted.select(records.RECORD_ID, "kingdom", "species").distinct())
 
 
+# Compares all pairs of names of a kingdom, so it is meant for small tables.
+MISSPELT_NAMES_SQL = rf"""
+WITH seen AS (SELECT DISTINCT gbifid, kingdom, species FROM occurrences WHERE {_SIGHTED}),
+names AS (
+  SELECT kingdom, species, regexp_replace(lower(strip_accents(species)), '[^\p{{L}}]', '', 'g') AS letters, count(*) AS n FROM seen GROUP BY kingdom, species
+),
+spellings AS (SELECT kingdom, letters, sum(n)::BIGINT AS n, first(species ORDER BY n DESC, species) AS species FROM names GROUP BY kingdom, letters),
+pairs AS (
+  SELECT a.kingdom, a.letters, a.species, a.n AS sightings, b.species AS likely_species, b.n AS likely_sightings,
+         levenshtein(a.letters, b.letters)::INT AS distance, b.letters AS likely
+  FROM spellings a JOIN spellings b ON a.kingdom = b.kingdom AND b.n >= 10 * a.n
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY kingdom, letters ORDER BY distance, likely_sightings DESC, likely) AS place
+  FROM pairs WHERE distance BETWEEN 1 AND 2
+)
+SELECT kingdom, species, sightings, likely_species, likely_sightings, distance FROM ranked WHERE place = 1
+"""
+
+
 def species_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lineages gain or lose ground over the years within their family's sightings."""
     return records.species_trends(load_occurrences(spark, data_dir))
